@@ -20,8 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pedalstat.functions.numbers import strict_int
-
 # Day/month/year hour:minute at the start of the text; groups 1-5 are the parts.
 LENIENT_DATE_PATTERN = (
     r"\A[ \t]*(-?[0-9]+)/[ \t]*(-?[0-9]+)/[ \t]*(-?[0-9]+) [ \t]*(-?[0-9]+):[ \t]*(-?[0-9]+)"
@@ -31,13 +29,12 @@ LENIENT_DATE_PATTERN = (
 TIMESTAMP_TEXT_FORMAT = "%02d/%02d/%04d %02d:%02d"
 
 
-def lenient_timestamp(text: Column) -> Column:
-    """TIMESTAMP_NTZ from lenient ``D/M/Y H:M`` text; null when it does not parse.
+def lenient_date_parts(text: Column) -> Column:
+    """``ARRAY<STRING>`` of day, month, year, hour and minute, or ``['']`` when the text does not match.
 
-    Text that does not match extracts as ``''``, whose parts are null, so the
-    result is null without a separate match test.
+    Each part is already known to be digits with an optional minus sign.
     """
-    parts = F.split(
+    return F.split(
         F.regexp_replace(
             F.regexp_extract(text, LENIENT_DATE_PATTERN, 0),
             LENIENT_DATE_PATTERN,
@@ -45,10 +42,16 @@ def lenient_timestamp(text: Column) -> Column:
         ),
         " ",
     )
-    day, month, year, hour, minute = (strict_int(F.get(parts, i)) for i in range(5))
-    new_year = F.try_make_timestamp_ntz(
-        year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
-    )
+
+
+def timestamp_from_parts(parts: Column) -> Column:
+    """TIMESTAMP_NTZ from :func:`lenient_date_parts`, rolling over out-of-range parts.
+
+    Start from 1 January of the year and add month - 1 months, day - 1 days,
+    the hours and the minutes. Any overflow gives null.
+    """
+    day, month, year, hour, minute = (F.get(parts, i).try_cast("int") for i in range(5))
+    new_year = F.try_make_timestamp_ntz(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     offset = F.try_make_interval(
         F.lit(0),
         F.try_subtract(month, F.lit(1)),
@@ -61,6 +64,16 @@ def lenient_timestamp(text: Column) -> Column:
     return F.try_add(new_year, offset)
 
 
+def lenient_timestamp(text: Column) -> Column:
+    """TIMESTAMP_NTZ from lenient ``D/M/Y H:M`` text; null when it does not parse.
+
+    For use on many rows, compute :func:`lenient_date_parts` in one projection
+    and :func:`timestamp_from_parts` in the next, so the pattern runs once per
+    value (the parts are referenced five times).
+    """
+    return timestamp_from_parts(lenient_date_parts(text))
+
+
 def timestamp_text(ts: Column) -> Column:
     """``dd/MM/yyyy HH:mm`` text of a TIMESTAMP_NTZ, built from its zone-free parts."""
     return F.format_string(

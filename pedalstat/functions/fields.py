@@ -33,10 +33,25 @@ QUOTED_ESCAPE_PATTERN = r'\\(["\\]?)|"(")'
 
 
 def unescape_field(raw: Column) -> Column:
-    """Turn one raw field text into its value."""
-    plain = ~raw.contains('"') & ~raw.contains("\\")
+    """Turn one raw field text into its value.
+
+    Most fields are plain or simply quoted (``"Mill Lane, East"``); those take
+    string operations only, and the escape-handling expressions run just for
+    fields that hold escapes, doubled quotes or stray quotes.
+    """
+    no_backslash = ~raw.contains("\\")
+    plain = no_backslash & ~raw.contains('"')
+    inner = raw.substr(F.lit(2), F.length(raw) - 2)
+    simply_quoted = (
+        no_backslash
+        & (F.length(raw) >= 2)
+        & raw.startswith('"')
+        & raw.endswith('"')
+        & ~inner.contains('"')
+    )
     return (
         F.when(plain, raw)
+        .when(simply_quoted, inner)
         .when(
             raw.rlike(QUOTED_FIELD_PATTERN),
             F.regexp_replace(F.regexp_extract(raw, QUOTED_FIELD_PATTERN, 1), QUOTED_ESCAPE_PATTERN, "$1$2"),

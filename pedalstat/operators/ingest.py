@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalstat.functions.dates import lenient_timestamp
+from pedalstat.functions.dates import lenient_date_parts, timestamp_from_parts
 from pedalstat.functions.fields import split_fields
 from pedalstat.functions.numbers import strict_int
 
@@ -48,7 +48,7 @@ FIELD_REASONS = (
     ("start_station_id", "bad_start_station_id"),
 )
 
-_READERS = {"text": lambda c: c, "int": strict_int, "timestamp": lenient_timestamp}
+_READERS = {"text": lambda c: c, "int": strict_int}
 
 
 def is_header_or_blank(value: Column, prefix: str = HEADER_PREFIX) -> Column:
@@ -91,14 +91,23 @@ def type_journeys(lines: DataFrame) -> DataFrame:
     """
     keep = [F.col(c) for c in lines.columns]
     split = with_fields(lines, "_fields")
-    parsed = split.select(
+    fields = [F.get(F.col("_fields"), i) for i in range(len(JOURNEY_FIELDS))]
+    read = split.select(
         *keep,
         F.coalesce(F.size("_fields"), F.lit(0)).alias("_n"),
         *[
-            _READERS[kind](F.get(F.col("_fields"), i)).alias(f"_{name}")
+            (lenient_date_parts(fields[i]) if kind == "timestamp" else _READERS[kind](fields[i])).alias(f"_{name}")
             for i, (name, kind) in enumerate(JOURNEY_FIELDS)
         ],
     )
+    parsed = read.select(
+        *keep,
+        "_n",
+        *[
+            (timestamp_from_parts(F.col(f"_{name}")) if kind == "timestamp" else F.col(f"_{name}")).alias(f"_{name}")
+            for name, kind in JOURNEY_FIELDS
+        ],
+    )
     checked = [name for name, _ in FIELD_REASONS]
     enough = F.col("_n") >= len(JOURNEY_FIELDS)
     is_valid = enough

@@ -13,15 +13,18 @@ batches by delivery period (a day by default). A run:
 
 1. finds the pending files: those in the manifest and not yet in the commit
    log (lines of files missing from the manifest are never loaded);
-2. reads the journey lines of all pending files in one pass and writes what the
-   batches need to a fresh attempt folder, partitioned by batch;
-3. commits the batches in order; each commit records every file of its batch.
-
-A stop during step 2 commits nothing; a stop during step 3 leaves the earlier
-batches committed. Either way the next run starts again from the first
-uncommitted file, and readers only ever see committed batches, so no file is
-lost, partly loaded or applied twice. The journey lines are scanned once per
-run, however many batches it commits.
+2. reads the journey lines of all pending files in one pass and writes the
+   result to a fresh folder (a new count snapshot, or a new attempt of the
+   journey and reject tables);
+3. commits: one small append to the log records every file of the run and
+   names the new data.
+
+A stop before the commit leaves the new folder unreferenced and commits
+nothing, so the next run starts again from the first uncommitted file; readers
+only ever see committed data, so no file is lost, partly loaded or applied
+twice. The journey lines are scanned once per run. ``max_batches`` bounds how
+many delivery periods one run takes on, so a large backlog can be worked off in
+several smaller commits.
 """
 
 from __future__ import annotations
@@ -85,9 +88,9 @@ def _pending_lines(lines: DataFrame, pending: Pending) -> DataFrame:
     return lines.join(files, "file_name", "inner")
 
 
-def _commit_batch(log: CommitLog, pending: Pending, batch: int, seq: int, **extra: str) -> None:
-    """Record every file of one batch as applied, in one small append."""
-    rows = pending.files.where(F.col("batch") == batch).select(
+def _commit_files(log: CommitLog, pending: Pending, seq: int, **extra: str) -> None:
+    """Record every pending file of this run as applied, in one small append."""
+    rows = pending.files.select(
         "file_name",
         F.col("batch").cast("bigint").alias("batch"),
         F.lit(seq).cast("bigint").alias("seq"),
@@ -97,7 +100,7 @@ def _commit_batch(log: CommitLog, pending: Pending, batch: int, seq: int, **extr
     log.append(rows)
 
 
-# Stored start-station counts, merged per batch
+# Stored start-station counts, merged once per run
 
 COUNT_STATE_SCHEMA = T.StructType(
     [
@@ -141,36 +144,27 @@ def update_start_station_counts(
     pending = find_pending(log, manifest, period, max_batches)
     if pending.batches:
         tagged = ingest(_pending_lines(lines, pending)).where(F.col("is_valid"))
-        per_file = tagged.groupBy(
-            F.col("start_station_id").alias("station_id"), "file_name", "delivered_at", "batch"
-        ).agg(F.count(F.lit(1)).alias("journeys"))
-        work = f"{store}/work/attempt={new_attempt_id()}"
-        per_file.write.partitionBy("batch").parquet(work)
-        staged = spark.read.parquet(work)
-        seq = log.next_sequence()
-        for batch in pending.batches:
-            found = staged.where(F.col("batch") == batch).groupBy("station_id").agg(
-                F.sum("journeys").alias("journeys"),
-                F.max(F.struct("delivered_at", "file_name")).alias("last"),
-            )
-            current = _current_counts(spark, log)
-            merged = current.alias("old").join(found.alias("new"), "station_id", "full").select(
-                "station_id",
-                (F.coalesce(F.col("old.journeys"), F.lit(0)) + F.coalesce(F.col("new.journeys"), F.lit(0))).alias(
-                    "journeys"
-                ),
-                F.greatest(F.col("old.last"), F.col("new.last")).alias("last"),
-            )
-            snapshot = f"{store}/state/{uuid.uuid4().hex}"
-            merged.write.parquet(snapshot)
-            _commit_batch(log, pending, batch, seq, snapshot=snapshot)
-            seq += 1
+        found = tagged.groupBy(F.col("start_station_id").alias("station_id")).agg(
+            F.count(F.lit(1)).alias("journeys"),
+            F.max(F.struct("delivered_at", "file_name")).alias("last"),
+        )
+        current = _current_counts(spark, log)
+        merged = current.alias("old").join(found.alias("new"), "station_id", "full").select(
+            "station_id",
+            (F.coalesce(F.col("old.journeys"), F.lit(0)) + F.coalesce(F.col("new.journeys"), F.lit(0))).alias(
+                "journeys"
+            ),
+            F.greatest(F.col("old.last"), F.col("new.last")).alias("last"),
+        )
+        snapshot = f"{store}/state/{uuid.uuid4().hex}"
+        merged.write.parquet(snapshot)
+        _commit_files(log, pending, log.next_sequence(), snapshot=snapshot)
     return _current_counts(spark, log).select(
         "station_id", "journeys", F.col("last.file_name").alias("last_file")
     )
 
 
-# Typed journey and reject tables, appended per batch
+# Typed journey and reject tables, appended once per run
 
 JOURNEY_KIND = "journey"
 REJECT_KIND = "reject"
@@ -181,8 +175,8 @@ def _committed_data(spark: SparkSession, store: str, log: CommitLog, kind: str)
     if committed is None:
         return None
     data = spark.read.parquet(f"{store}/data")
-    keys = committed.select("attempt", "batch").distinct()
-    return data.where(F.col("kind") == kind).join(F.broadcast(keys), ["attempt", "batch"], "left_semi")
+    attempts = committed.select("attempt").distinct()
+    return data.where(F.col("kind") == kind).join(F.broadcast(attempts), "attempt", "left_semi")
 
 
 def load_extract_files(
@@ -197,7 +191,7 @@ def load_extract_files(
     Returns (journeys, rejects) as committed after this run: journeys carry
     ``line_id, file_name`` and the nine typed columns; rejects carry
     ``line_id, file_name, line``. One write produces both tables for all
-    pending batches, partitioned by kind and batch.
+    pending files, partitioned by kind.
     """
     spark = lines.sparkSession
     log = CommitLog(spark, store)
@@ -211,14 +205,10 @@ def load_extract_files(
             *JOURNEY_COLUMNS,
             F.when(~F.col("is_valid"), F.col("value")).alias("line"),
             kind.alias("kind"),
-            "batch",
         )
         attempt = new_attempt_id()
-        rows.write.partitionBy("kind", "batch").parquet(f"{store}/data/attempt={attempt}")
-        seq = log.next_sequence()
-        for batch in pending.batches:
-            _commit_batch(log, pending, batch, seq, attempt=attempt)
-            seq += 1
+        rows.write.partitionBy("kind").parquet(f"{store}/data/attempt={attempt}")
+        _commit_files(log, pending, log.next_sequence(), attempt=attempt)
     journeys = _committed_data(spark, store, log, JOURNEY_KIND)
     rejects = _committed_data(spark, store, log, REJECT_KIND)
     if journeys is None:

@@ -20,6 +20,22 @@ class OutputExistsError(FileExistsError):
     """An output folder already exists and overwriting was not asked for."""
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a small input over every core before CPU-heavy parsing.
+
+    Splitting and typing lines costs far more than reading them, so an input
+    that the scan cuts into fewer partitions than the cluster has cores (a
+    gzip file, a Parquet file of few row groups) would leave cores idle. Such
+    an input is small by definition, so a round-robin repartition is cheap; an
+    input with at least as many partitions as cores is returned unchanged and
+    never shuffled.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """One ``value STRING`` row per physical line of the text files at ``path``.
 
@@ -28,7 +44,7 @@ def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     junk included.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.text(paths)
+    return spread(spark.read.text(paths))
 
 
 def refuse_existing(spark: SparkSession, *paths: str, overwrite: bool = False) -> None:

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pedalstat.sources.lines import spread
+
 JOURNEY_LINES = "journey_lines"
 STATION_LINES = "station_lines"
 EXTRACT_FILES = "extract_files"
@@ -44,8 +46,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def journey_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The journey extract lines of a tables folder."""
-    return read_table(spark, folder, JOURNEY_LINES)
+    """The journey extract lines of a tables folder, spread over all cores when small."""
+    return spread(read_table(spark, folder, JOURNEY_LINES))
 
 
 def station_lines(spark: SparkSession, folder: str) -> DataFrame:

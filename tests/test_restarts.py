@@ -52,7 +52,9 @@ def test_incremental_counts_survive_stop_and_rerun(spark, odd, scratch, monkeypa
     store = str(scratch / "store")
     first = incremental.update_start_station_counts(lines, manifest, store, max_batches=2)
     assert rows(CommitLog(spark, store).read(), "file_name").total() == 2
-    fail_on_commit(monkeypatch, 2)
+    incremental.update_start_station_counts(lines, manifest, store, max_batches=1)
+    assert rows(CommitLog(spark, store).read(), "file_name").total() == 3
+    fail_on_commit(monkeypatch, 1)
     with pytest.raises(Stop):
         incremental.update_start_station_counts(lines, manifest, store)
     monkeypatch.undo()
@@ -91,7 +93,8 @@ def test_file_ingest_survives_stop_and_rerun(spark, odd, scratch, monkeypatch):
     lines, manifest = tables.journey_lines(spark, odd), tables.extract_files(spark, odd)
     store = str(scratch / "store")
     incremental.load_extract_files(lines, manifest, store, max_batches=1)
-    fail_on_commit(monkeypatch, 3)
+    incremental.load_extract_files(lines, manifest, store, max_batches=2)
+    fail_on_commit(monkeypatch, 1)
     with pytest.raises(Stop):
         incremental.load_extract_files(lines, manifest, store)
     monkeypatch.undo()
