@@ -234,3 +234,52 @@ def arrival_lateness(journeys: DataFrame) -> DataFrame:
     running = Window.orderBy("lateness_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     share = F.sum("journeys").over(running) / F.sum("journeys").over(Window.partitionBy())
     return profile.select("lateness_days", "journeys", share.alias("cumulative_share"))
+
+
+def duration_mismatches(journeys: DataFrame) -> DataFrame:
+    """Valid journeys whose stated duration disagrees with their start and end times.
+
+    Times carry whole minutes only, so a consistent duration lies within a
+    minute either side of the clock difference; anything further off points
+    to a clock or export error. ``gap_seconds`` is duration minus clock time.
+    """
+    minutes = F.timestamp_diff("MINUTE", F.col("start_ts"), F.col("end_ts"))
+    gap = F.col("duration").cast("bigint") - minutes * 60
+    with_gap = journeys.select(
+        "line_id",
+        "rental_id",
+        "start_ts",
+        "end_ts",
+        "duration",
+        minutes.cast("bigint").alias("minutes"),
+        gap.alias("gap_seconds"),
+    )
+    return with_gap.where(F.abs(F.col("gap_seconds")) >= 60)
+
+
+def late_reported_journeys(journeys: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per delivered file: valid journeys that started before the file's period.
+
+    Journeys are first counted per (file, start day), so the join with the
+    manifest sees at most one row per file and day. Every manifest file
+    appears; ``late_share`` is null for a file without valid journeys.
+    """
+    per_day = count_by(journeys, F.col("file_name"), F.col("start_ts").cast("date").alias("start_day"))
+    files = manifest.select("file_name", "depot", "period_start")
+    joined = files.join(per_day, "file_name", "left")
+    late = F.col("start_day") < F.col("period_start")
+    per_file = joined.groupBy("file_name", "depot", "period_start").agg(
+        F.coalesce(F.sum("journeys"), F.lit(0)).cast("bigint").alias("valid_journeys"),
+        F.coalesce(F.sum(F.when(late, F.col("journeys"))), F.lit(0)).cast("bigint").alias("late_journeys"),
+        F.min("start_day").alias("earliest_start_day"),
+    )
+    share = F.when(F.col("valid_journeys") > 0, F.col("late_journeys") / F.col("valid_journeys"))
+    return per_file.select(
+        "file_name",
+        "depot",
+        "period_start",
+        "valid_journeys",
+        "late_journeys",
+        share.alias("late_share"),
+        "earliest_start_day",
+    )

@@ -11,7 +11,8 @@ Plans, as Spark runs them:
 - copy: scan -> write; no exchange.
 - projection: scan -> split/type -> filter -> render -> write; no exchange.
 - count: scan -> filter -> split/type -> partial count -> exchange on the
-  station id -> final count -> render -> write.
+  station id -> final count, persisted (one row per station) -> render ->
+  write, and the header-filtered line total from the same small aggregate.
 - audited count and station report: the typed lines are reduced to a narrow
   frame (validity, start station, invalid line text), persisted, and used by two
   actions: writing the rejects, and one grouped count in which the null key
@@ -25,10 +26,9 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.operators.aggregates import start_station_counts
 from pedalstat.operators.ingest import ingest, project_journeys, valid_journeys
 from pedalstat.operators.render import count_line, journey_line
 from pedalstat.operators.reports import report_from_counts
@@ -74,16 +74,24 @@ def run_projection(lines: DataFrame, output: str, overwrite: bool = False) -> No
 def run_count(lines: DataFrame, output: str, overwrite: bool = False) -> int:
     """Write ``station_id,count`` per start station of valid journeys.
 
-    Returns ``elements_added``, the lines that passed the header filter,
-    observed during the same pass that writes the counts.
+    Returns ``elements_added``, the lines that passed the header filter. It is
+    taken from the same grouped count as the station counts (invalid lines
+    form the null-key group), so it stays exact when tasks or stages are
+    retried, which a counter updated before the shuffle would not.
     """
-    spark = lines.sparkSession
-    refuse_existing(spark, output, overwrite=overwrite)
-    seen = Observation("elements_added")
-    typed = ingest(lines).observe(seen, F.count(F.lit(1)).alias("elements_added"))
-    counts = start_station_counts(valid_journeys(typed))
-    write_lines(counts, output, "line", overwrite)
-    return int(seen.get["elements_added"])
+    refuse_existing(lines.sparkSession, output, overwrite=overwrite)
+    keyed = _keyed_counts(_audit_frame(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = keyed.where(F.col("station_id").isNotNull())
+        write_lines(counts.select(count_line().alias("line")), output, "line", overwrite)
+        return _counters(keyed).elements_added
+    finally:
+        keyed.unpersist()
+
+
+def _keyed_counts(audit: DataFrame) -> DataFrame:
+    """Lines per start station, with the invalid lines under a null station id."""
+    return audit.groupBy("station_id").agg(F.count(F.lit(1)).alias("journeys"))
 
 
 def _audit_frame(lines: DataFrame) -> DataFrame:
@@ -104,8 +112,7 @@ def _audited_counts(lines: DataFrame, rejects: str, overwrite: bool) -> tuple[Da
     """
     audit = _audit_frame(lines).persist(StorageLevel.MEMORY_AND_DISK)
     write_rejects(audit.where(~F.col("is_valid")), rejects, overwrite)
-    keyed = audit.groupBy("station_id").agg(F.count(F.lit(1)).alias("journeys"))
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = _keyed_counts(audit).persist(StorageLevel.MEMORY_AND_DISK)
     return keyed, audit
 
 

@@ -257,3 +257,16 @@ def distinct_bikes_per_station(spark: SparkSession, folder: str) -> DataFrame:
 def approx_bikes_per_station(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct bikes per start station, in bounded memory."""
     return aggregates.approx_bikes_per_station(_valid(spark, folder))
+
+
+# Further data-quality checks of delivered extracts
+
+
+def duration_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid journeys whose duration disagrees with their start and end times."""
+    return reports.duration_mismatches(_valid(spark, folder))
+
+
+def late_reported_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file, valid journeys that started before the file's period."""
+    return reports.late_reported_journeys(_valid(spark, folder), tables.extract_files(spark, folder))

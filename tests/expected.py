@@ -171,6 +171,25 @@ def expected(name: str, j: Journeys, s: Stations, manifest: pd.DataFrame) -> lis
             share = rejected / (rejected + ok) if rejected + ok else None
             out.append((f, depots.get(f), lines, dropped, rejected, ok, share))
         return out
+    if name == "duration_mismatches":
+        out = []
+        for r, t in valid:
+            minutes = int((t["end_ts"] - t["start_ts"]) / dt.timedelta(minutes=1))
+            gap = t["duration"] - minutes * 60
+            if abs(gap) >= 60:
+                out.append((r.line_id, t["rental_id"], t["start_ts"], t["end_ts"], t["duration"], minutes, gap))
+        return out
+    if name == "late_reported_journeys":
+        per = defaultdict(list)
+        for r, t in valid:
+            per[r.file_name].append(t["start_ts"].date())
+        out = []
+        for m in manifest.itertuples(index=False):
+            days = per.get(m.file_name, [])
+            late = sum(1 for d in days if d < m.period_start)
+            share = late / len(days) if days else None
+            out.append((m.file_name, m.depot, m.period_start, len(days), late, share, min(days) if days else None))
+        return out
     # Everything below needs the station lookup.
     if name == "station_line_check":
         return s.problems

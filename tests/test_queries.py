@@ -44,6 +44,8 @@ EXACT_QUERIES = [
     "unmatched_start_stations",
     "stations_without_departures",
     "ingest_reconciliation",
+    "duration_mismatches",
+    "late_reported_journeys",
 ]
 
 FOLDERS = ["sf0.001", "odd"]
