@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalstat.functions.dates import lenient_timestamp
 from pedalstat.operators import aggregates, reports
 from pedalstat.operators.ingest import (
     JOURNEY_COLUMNS,
@@ -133,11 +134,35 @@ def journey_copy(spark: SparkSession, folder: str) -> DataFrame:
     return read_written_lines(spark, out)
 
 
+def _projection_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read back projection lines as their seven typed columns plus ``line``.
+
+    The last six pieces never hold commas, so they are taken from the right and
+    everything before them is the rental id, commas included.
+    """
+    parts = F.split(F.col("line"), ",", -1)
+    n = F.size(parts)
+
+    def piece(back: int):
+        return F.get(parts, n - back)
+
+    return read_written_lines(spark, path).select(
+        F.array_join(F.slice(parts, F.lit(1), n - 6), ",").alias("rental_id"),
+        piece(6).cast("int").alias("bike_id"),
+        piece(5).cast("int").alias("start_station_id"),
+        lenient_timestamp(piece(4)).alias("start_ts"),
+        lenient_timestamp(piece(3)).alias("end_ts"),
+        piece(2).cast("int").alias("end_station_id"),
+        piece(1).cast("int").alias("duration"),
+        "line",
+    )
+
+
 def journey_projection(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the seven-field line of each valid journey; return the projected rows."""
-    lines = tables.journey_lines(spark, folder)
-    jobs.run_projection(lines, new_work_folder(spark, "journey_projection"))
-    return jobs.projected_journeys(lines)
+    """Write the seven-field line of each valid journey; return the written rows, parsed back."""
+    out = new_work_folder(spark, "journey_projection")
+    jobs.run_projection(tables.journey_lines(spark, folder), out)
+    return _projection_lines(spark, out)
 
 
 def start_station_counts(spark: SparkSession, folder: str) -> DataFrame:

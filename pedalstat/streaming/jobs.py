@@ -37,6 +37,7 @@ from pedalstat.plans.jobs import projected_journeys
 from pedalstat.session import new_work_folder
 from pedalstat.sources import tables
 from pedalstat.sources.committed import CommitLog, new_attempt_id
+from pedalstat.sources.lines import spread
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -97,7 +98,7 @@ class AuditedCountSink:
     def stage(self, batch: DataFrame) -> dict[str, str]:
         """Write one batch's rejects and merged snapshots; nothing is visible yet."""
         spark = batch.sparkSession
-        typed = ingest(batch).select(
+        typed = ingest(spread(batch)).select(
             "is_valid",
             F.col("start_station_id").alias("station_id"),
             F.when(~F.col("is_valid"), F.col("value")).alias("value"),
