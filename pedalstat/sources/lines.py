@@ -24,11 +24,12 @@ def spread(lines: DataFrame) -> DataFrame:
     """Spread a small input over every core before CPU-heavy parsing.
 
     Splitting and typing lines costs far more than reading them, so an input
-    that the scan cuts into fewer partitions than the cluster has cores (a
-    gzip file, a Parquet file of few row groups) would leave cores idle. Such
-    an input is small by definition, so a round-robin repartition is cheap; an
-    input with at least as many partitions as cores is returned unchanged and
-    never shuffled.
+    that the scan cuts into fewer partitions than the cluster has cores would
+    leave cores idle. Such an input is either small (a Parquet file of few row
+    groups), so a round-robin repartition is cheap, or a few unsplittable
+    files (gzip), where parsing on a handful of cores would cost far more than
+    the shuffle. An input with at least as many partitions as cores is
+    returned unchanged and never shuffled.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
