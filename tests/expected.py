@@ -63,7 +63,7 @@ def start_counts(j: Journeys) -> Counter:
 
 
 def expected(name: str, j: Journeys, s: Stations, manifest: pd.DataFrame) -> list[tuple] | type:
-    """Expected rows of a query as tuples in contract column order, or an exception type."""
+    """Expected rows of a query as tuples in its column order, or an exception type."""
     valid = j.valid
     if name == "journey_copy":
         return [(r.value,) for r, _, _ in j.rows]
