@@ -1,4 +1,4 @@
-"""The five batch jobs: copy, projection, count, audited count and station report.
+"""The batch jobs: copy, typing, projection, count, audited count and station report.
 
 Each job has two entry points: ``*_job(spark, <paths>...)`` reads text files and
 writes text folders, and ``run_*(lines, ...)`` does the same work on any DataFrame
@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.operators.ingest import ingest, project_journeys, valid_journeys
+from pedalstat.operators.ingest import JOURNEY_COLUMNS, ingest, project_journeys, valid_journeys
 from pedalstat.operators.render import count_line, journey_line
 from pedalstat.operators.reports import report_from_counts
 from pedalstat.operators.stations import StationLookup, load_station_lookup
@@ -59,6 +59,19 @@ def run_copy(lines: DataFrame, output: str, overwrite: bool = False) -> None:
     write_lines(lines, output, "value", overwrite)
 
 
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """Every line the header filter keeps: ``line_id`` (when the source has one), the nine typed columns and ``is_valid``."""
+    ids = ["line_id"] if "line_id" in lines.columns else []
+    return ingest(lines).select(*ids, *JOURNEY_COLUMNS, "is_valid")
+
+
+def run_typing(lines: DataFrame, output: str, overwrite: bool = False) -> None:
+    """Write the typed and validated lines as a Parquet table."""
+    refuse_existing(lines.sparkSession, output, overwrite=overwrite)
+    mode = "overwrite" if overwrite else "errorifexists"
+    typed_rows(lines).write.mode(mode).parquet(output)
+
+
 def projected_journeys(lines: DataFrame) -> DataFrame:
     """Valid journeys as their seven output columns plus the rendered ``line``."""
     journeys = project_journeys(valid_journeys(ingest(lines)))
@@ -169,6 +182,11 @@ def copy_job(spark: SparkSession, source: str | Sequence[str], output: str, over
     run_copy(read_lines(spark, source), output, overwrite)
 
 
+def typing_job(spark: SparkSession, source: str | Sequence[str], output: str, overwrite: bool = False) -> None:
+    """Write every kept line of the extract files, typed and validated, as a Parquet table."""
+    run_typing(read_lines(spark, source), output, overwrite)
+
+
 def projection_job(spark: SparkSession, source: str | Sequence[str], output: str, overwrite: bool = False) -> None:
     """Write seven fields of each valid journey of the extract files."""
     run_projection(read_lines(spark, source), output, overwrite)

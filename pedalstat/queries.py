@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pedalstat.functions.dates import lenient_timestamp
 from pedalstat.operators import aggregates, reports
 from pedalstat.operators.ingest import (
-    JOURNEY_COLUMNS,
     classify_lines,
     drop_headers,
     ingest,
@@ -80,9 +79,8 @@ def journey_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def journey_typing(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-dropped journey line typed and validated, written as a Parquet table."""
-    typed = ingest(tables.journey_lines(spark, folder)).select("line_id", *JOURNEY_COLUMNS, "is_valid")
     path = new_work_folder(spark, "journey_typing")
-    typed.write.parquet(path)
+    jobs.run_typing(tables.journey_lines(spark, folder), path)
     return spark.read.parquet(path)
 
 

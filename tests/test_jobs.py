@@ -1,4 +1,4 @@
-"""The five jobs end to end on small hand-traced extract and station files.
+"""The batch jobs end to end on small hand-traced extract and station files.
 
 The journey and station lines below are made up for these tests; each line
 exercises one rule (header variants, repeats, unpadded and rolled-over dates,
@@ -168,3 +168,11 @@ def test_globs_and_many_files(spark, scratch):
     write_text(scratch / "in" / "b.csv", DIRTY_JOURNEYS[6:], compress=False)
     jobs.audited_count_job(spark, str(scratch / "in" / "*.csv"), str(scratch / "c"), str(scratch / "r"))
     assert read_lines(spark, scratch / "c") == Counter(["1,3", "2,2", "99,1"])
+
+
+def test_typing_job_writes_a_table(spark, journey_source, scratch):
+    jobs.typing_job(spark, journey_source, str(scratch / "typed"))
+    typed = spark.read.parquet(str(scratch / "typed"))
+    assert typed.count() == 14
+    assert typed.where("is_valid").count() == 6
+    assert typed.where("is_valid AND start_station_id = 99").first().end_station_id == 1
