@@ -29,9 +29,9 @@ REPEATED_ID = "repeated_id"
 
 STATION_COLUMNS = ("station_id", "station_name", "lat", "lon")
 
-# A lookup with at most this many rows is broadcast to the join; a larger one
-# is joined by shuffle.
-MAX_BROADCAST_STATIONS = 1_000_000
+# A lookup with at most this many rows (about 80 bytes each, so some 20 MB) is
+# broadcast to the join; a larger one is joined by shuffle.
+MAX_BROADCAST_STATIONS = 250_000
 
 
 class StationFileError(ValueError):

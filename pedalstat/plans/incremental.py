@@ -176,7 +176,9 @@ def _committed_data(spark: SparkSession, store: str, log: CommitLog, kind: str)
         return None
     data = spark.read.parquet(f"{store}/data")
     attempts = committed.select("attempt").distinct()
-    return data.where(F.col("kind") == kind).join(F.broadcast(attempts), "attempt", "left_semi")
+    # One attempt per run, so no size bound: adaptive execution broadcasts it
+    # while small and shuffles it once it grows.
+    return data.where(F.col("kind") == kind).join(attempts, "attempt", "left_semi")
 
 
 def load_extract_files(

@@ -187,7 +187,9 @@ def committed_rejects(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "line string")
     rejects = spark.read.text(f"{root.rstrip('/')}/rejects")
     attempts = log.select("attempt").distinct()
-    return rejects.join(F.broadcast(attempts), "attempt", "left_semi").select(F.col("value").alias("line"))
+    # One attempt per committed batch, so no size bound: adaptive execution
+    # broadcasts it while small and shuffles it once it grows.
+    return rejects.join(attempts, "attempt", "left_semi").select(F.col("value").alias("line"))
 
 
 def committed_report(spark: SparkSession, root: str) -> DataFrame:
