@@ -173,3 +173,41 @@ def test_windowed_departures_close_after_lateness(spark, odd, chunked_lines, scr
     assert joined.where(F.col("departures") > F.col("count")).count() == 0
     assert joined.where(F.col("count").isNull()).count() == 0
     assert got.where(F.timestamp_diff("MINUTE", "window_start", "window_end") != 60).count() == 0
+
+
+def _journey_row(line_id: int, start: str, end: str, station: int):
+    """One valid journey line; the values are made up for the test."""
+    value = f"{line_id},60,7,{end},{station},End,{start},{station},Start"
+    return (line_id, "made_up.csv", line_id, value, None)
+
+
+def test_windows_close_after_lateness_and_late_rows_are_dropped(spark, scratch):
+    landing = scratch / "landing"
+    out, ck = str(scratch / "win"), str(scratch / "win_ck")
+    schema = tables.JOURNEY_LINES_SCHEMA
+
+    def deliver(name, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(landing / name))
+
+    def run():
+        stream = streaming.line_stream(spark, str(landing / "*"))
+        streaming.start_windowed_departures(
+            stream, out, ck, lateness="1 hour", trigger={"availableNow": True}
+        ).awaitTermination()
+
+    deliver("a", [
+        _journey_row(1, "05/03/2025 10:05", "05/03/2025 10:09", 1),
+        _journey_row(2, "05/03/2025 10:20", "05/03/2025 10:29", 1),
+        _journey_row(3, "05/03/2025 12:30", "05/03/2025 12:40", 2),
+    ])
+    run()
+    deliver("b", [
+        _journey_row(4, "05/03/2025 10:40", "05/03/2025 10:50", 1),
+        _journey_row(5, "05/03/2025 14:10", "05/03/2025 14:20", 3),
+    ])
+    run()
+    got = {(r.station_id, r.window_start.hour, r.departures) for r in spark.read.parquet(out).collect()}
+    # 10:00-11:00 closed after the first delivery (watermark 11:30), so the
+    # 10:40 journey arriving later is too late; 12:00-13:00 closed after the
+    # second delivery (watermark 13:10); 14:00-15:00 is still open.
+    assert got == {(1, 10, 2), (2, 12, 1)}
