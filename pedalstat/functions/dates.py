@@ -32,16 +32,13 @@ TIMESTAMP_TEXT_FORMAT = "%02d/%02d/%04d %02d:%02d"
 def lenient_date_parts(text: Column) -> Column:
     """``ARRAY<STRING>`` of day, month, year, hour and minute, or ``['']`` when the text does not match.
 
-    Each part is already known to be digits with an optional minus sign.
+    The pattern runs once to cut out the matching prefix; the parts are then
+    separated with plain string operations (separators and tabs become
+    spaces, and the prefix splits on runs of spaces). Each part is digits
+    with an optional minus sign.
     """
-    return F.split(
-        F.regexp_replace(
-            F.regexp_extract(text, LENIENT_DATE_PATTERN, 0),
-            LENIENT_DATE_PATTERN,
-            "$1 $2 $3 $4 $5",
-        ),
-        " ",
-    )
+    prefix = F.regexp_extract(text, LENIENT_DATE_PATTERN, 0)
+    return F.split(F.trim(F.translate(prefix, "/:\t", "   ")), " +")
 
 
 def timestamp_from_parts(parts: Column) -> Column:

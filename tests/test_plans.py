@@ -47,8 +47,8 @@ def test_split_runs_once_under_a_filter(lines):
     df = valid_journeys(ingest(lines)).select("start_station_id", "end_station_id")
     plan = optimized(df)
     assert plan.count("regexp_extract_all") == 1
-    # Two date fields, each matched by one extract and one replace.
-    assert plan.count(LENIENT_DATE_PATTERN) == 4
+    # Two date fields, each matched by the pattern exactly once.
+    assert plan.count(LENIENT_DATE_PATTERN) == 2
 
 
 def test_header_filter_and_pruning_reach_the_scan(lines):
