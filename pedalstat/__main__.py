@@ -1,4 +1,5 @@
-"""Command line for the jobs: ``spark-submit -m pedalstat <job> [options]`` or ``python -m pedalstat``.
+"""Command line for the jobs: ``python -m pedalstat <job> [options]``, or
+``spark-submit --py-files pedalstat.zip pedalstat/__main__.py <job> [options]``.
 
 Every job takes its input and output locations as options and prints a JSON
 line with its counters (or the number of rows it produced). Examples::
