@@ -283,3 +283,26 @@ def late_reported_journeys(journeys: DataFrame, manifest: DataFrame) -> DataFram
         share.alias("late_share"),
         "earliest_start_day",
     )
+
+
+def route_imbalance(journeys: DataFrame) -> DataFrame:
+    """Journeys each way between two different stations, for rebalancing bikes.
+
+    One row per unordered pair of station ids (``station_a < station_b``) with
+    at least one journey between them: ``a_to_b`` and ``b_to_a`` count each
+    direction and ``imbalance`` is their difference (bikes drifting towards
+    ``station_b`` when positive). Each journey is keyed by its pair and a
+    direction flag, so a single aggregation does it; no self-join.
+    """
+    start, end = F.col("start_station_id"), F.col("end_station_id")
+    forward = start < end
+    keyed = journeys.where(start != end).select(
+        F.least(start, end).alias("station_a"),
+        F.greatest(start, end).alias("station_b"),
+        forward.alias("_forward"),
+    )
+    pairs = keyed.groupBy("station_a", "station_b").agg(
+        F.count_if(F.col("_forward")).alias("a_to_b"),
+        F.count_if(~F.col("_forward")).alias("b_to_a"),
+    )
+    return pairs.select("*", (F.col("a_to_b") - F.col("b_to_a")).alias("imbalance"))

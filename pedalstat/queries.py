@@ -293,3 +293,8 @@ def duration_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def late_reported_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file, valid journeys that started before the file's period."""
     return reports.late_reported_journeys(_valid(spark, folder), tables.extract_files(spark, folder))
+
+
+def route_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Journeys each way between every pair of stations, and the difference."""
+    return reports.route_imbalance(_valid(spark, folder))

@@ -190,6 +190,10 @@ def expected(name: str, j: Journeys, s: Stations, manifest: pd.DataFrame) -> lis
             share = late / len(days) if days else None
             out.append((m.file_name, m.depot, m.period_start, len(days), late, share, min(days) if days else None))
         return out
+    if name == "route_imbalance":
+        c = Counter((t["start_station_id"], t["end_station_id"]) for _, t in valid)
+        pairs = {(min(a, b), max(a, b)) for a, b in c if a != b}
+        return [(a, b, c[(a, b)], c[(b, a)], c[(a, b)] - c[(b, a)]) for a, b in pairs]
     # Everything below needs the station lookup.
     if name == "station_line_check":
         return s.problems

@@ -46,6 +46,7 @@ EXACT_QUERIES = [
     "ingest_reconciliation",
     "duration_mismatches",
     "late_reported_journeys",
+    "route_imbalance",
 ]
 
 FOLDERS = ["sf0.001", "odd"]
