@@ -96,3 +96,26 @@ def approx_bikes_per_station(journeys: DataFrame, rsd: float = APPROX_BIKES_RSD)
     return journeys.groupBy(F.col("start_station_id").alias("station_id")).agg(
         F.greatest(F.approx_count_distinct("bike_id", rsd), F.lit(1)).alias("bikes")
     )
+
+
+# Accuracy of the duration percentiles: the rank error is at most 1/accuracy
+# of a station's journeys, in a sketch of bounded size per station.
+DURATION_ACCURACY = 10_000
+
+
+def journey_duration_profile(journeys: DataFrame, accuracy: int = DURATION_ACCURACY) -> DataFrame:
+    """Typical and long journey durations per start station, in seconds.
+
+    ``median_duration`` and ``p90_duration`` are approximate percentiles of
+    the stated durations of the station's valid journeys (negative durations
+    included, as delivered); ``journeys`` counts them.
+    """
+    return journeys.groupBy(F.col("start_station_id").alias("station_id")).agg(
+        F.count(F.lit(1)).alias("journeys"),
+        F.percentile_approx("duration", [0.5, 0.9], accuracy).alias("_p"),
+    ).select(
+        "station_id",
+        "journeys",
+        F.col("_p")[0].alias("median_duration"),
+        F.col("_p")[1].alias("p90_duration"),
+    )

@@ -298,3 +298,8 @@ def late_reported_journeys(spark: SparkSession, folder: str) -> DataFrame:
 def route_imbalance(spark: SparkSession, folder: str) -> DataFrame:
     """Journeys each way between every pair of stations, and the difference."""
     return reports.route_imbalance(_valid(spark, folder))
+
+
+def journey_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile journey duration per start station."""
+    return aggregates.journey_duration_profile(_valid(spark, folder))

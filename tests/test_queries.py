@@ -115,3 +115,24 @@ def test_query_columns(spark, data_dir):
         ("station_id", "int"), ("station_name", "string"), ("lat", "double"),
         ("lon", "double"), ("journeys", "bigint"), ("line", "string"),
     ]
+
+
+def test_duration_profile_within_rank_error(spark, tables):
+    folder, journeys, stations, manifest = tables
+    durations = {}
+    for _, t in journeys.valid:
+        durations.setdefault(t["start_station_id"], []).append(t["duration"])
+    got = {r.station_id: r for r in Q.journey_duration_profile(spark, folder).collect()}
+    assert got.keys() == durations.keys()
+    for station, values in durations.items():
+        values.sort()
+        row = got[station]
+        assert row.journeys == len(values)
+        for q, value in ((0.5, row.median_duration), (0.9, row.p90_duration)):
+            # The estimate is a value of the station whose rank is within the
+            # sketch's error (well under one journey at these sizes) of q.
+            assert value in values
+            below = sum(1 for v in values if v < value)
+            at_most = sum(1 for v in values if v <= value)
+            target = q * len(values)
+            assert below - 1 <= target <= at_most + 1
