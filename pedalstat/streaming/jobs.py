@@ -92,12 +92,22 @@ class AuditedCountSink:
         return CommitLog(spark, self.root)
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        log = self._log(spark).read()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        """Whether this batch (or a later one) is already committed.
 
-    def stage(self, batch: DataFrame) -> dict[str, str]:
-        """Write one batch's rejects and merged snapshots; nothing is visible yet."""
+        Spark runs batch ids in increasing order and replays only the last
+        uncommitted one, so the latest commit row settles it.
+        """
+        latest = _latest(spark, self.root)
+        return latest is not None and latest["batch_id"] >= batch_id
+
+    def stage(self, batch: DataFrame, latest: dict | None = None) -> dict[str, str]:
+        """Write one batch's rejects and merged snapshots; nothing is visible yet.
+
+        ``latest`` is the current commit row (read from the log when omitted).
+        """
         spark = batch.sparkSession
+        if latest is None:
+            latest = _latest(spark, self.root)
         typed = ingest(spread(batch)).select(
             "is_valid",
             F.col("start_station_id").alias("station_id"),
@@ -108,7 +118,7 @@ class AuditedCountSink:
             attempt = new_attempt_id()
             typed.where(~F.col("is_valid")).select("value").write.text(f"{self.root}/rejects/attempt={attempt}")
             found = typed.groupBy("station_id").agg(F.count(F.lit(1)).alias("journeys"))
-            current = committed_count_table(spark, self.root)
+            current = _count_table(spark, latest)
             merged = (
                 current.alias("old")
                 .join(found.alias("new"), F.col("old.station_id").eqNullSafe(F.col("new.station_id")), "full")
@@ -129,20 +139,21 @@ class AuditedCountSink:
         finally:
             typed.unpersist()
 
-    def commit(self, spark: SparkSession, batch_id: int, staged: dict[str, str]) -> None:
-        """Make one staged batch visible."""
-        log = self._log(spark)
+    def commit(self, spark: SparkSession, batch_id: int, staged: dict[str, str], latest: dict | None = None) -> None:
+        """Make one staged batch visible with one appended log row."""
+        seq = 0 if latest is None else int(latest["seq"]) + 1
         row = spark.createDataFrame(
-            [(batch_id, log.next_sequence(), staged["attempt"], staged["counts"], staged["report"])],
+            [(batch_id, seq, staged["attempt"], staged["counts"], staged["report"])],
             "batch_id bigint, seq bigint, attempt string, counts string, report string",
         )
-        log.append(row)
+        self._log(spark).append(row)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if self.is_committed(spark, batch_id):
+        latest = _latest(spark, self.root)
+        if latest is not None and latest["batch_id"] >= batch_id:
             return
-        self.commit(spark, batch_id, self.stage(batch))
+        self.commit(spark, batch_id, self.stage(batch, latest), latest)
 
 
 def _latest(spark: SparkSession, root: str) -> dict | None:
@@ -153,14 +164,17 @@ def _latest(spark: SparkSession, root: str) -> dict | None:
     return row.asDict()
 
 
-def committed_count_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored count table, invalid group (null station id) included."""
-    latest = _latest(spark, root)
+def _count_table(spark: SparkSession, latest: dict | None) -> DataFrame:
     if latest is None:
         return spark.createDataFrame([], COUNT_SCHEMA)
     return spark.read.schema(COUNT_SCHEMA).parquet(latest["counts"])
 
 
+def committed_count_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored count table, invalid group (null station id) included."""
+    return _count_table(spark, _latest(spark, root))
+
+
 def committed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current counts per start station: ``station_id, journeys, line``."""
     counts = committed_count_table(spark, root).where(F.col("station_id").isNotNull())
