@@ -73,3 +73,23 @@ def test_report_joins_by_broadcast_after_aggregation(spark, folder, lines):
         assert "BroadcastHashJoin" in plan
         assert "SortMergeJoin" not in plan
         assert plan.index("BroadcastHashJoin") < plan.index("HashAggregate")
+
+
+def test_distinct_count_dedupes_before_counting(lines):
+    from pedalstat.operators.aggregates import distinct_bikes_per_station
+
+    plan = physical(distinct_bikes_per_station(valid_journeys(ingest(lines))))
+    # A first aggregation keyed by (station, bike) spreads a hot station over
+    # its bikes; only deduplicated pairs reach the per-station count.
+    assert "partial_count(distinct" in plan
+    assert plan.count("HashAggregate") >= 4
+
+
+def test_broadcast_only_within_the_checked_size(spark, folder):
+    from pedalstat.operators.stations import MAX_BROADCAST_STATIONS, StationLookup
+
+    lookup = load_station_lookup(tables.station_lines(spark, folder))
+    hinted = lookup.join_side()._jdf.queryExecution().logical().toString()
+    assert "broadcast" in hinted.lower()
+    too_big = StationLookup(lookup.frame, MAX_BROADCAST_STATIONS + 1).join_side()
+    assert "broadcast" not in too_big._jdf.queryExecution().logical().toString().lower()
