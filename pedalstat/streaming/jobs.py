@@ -329,6 +329,70 @@ def start_windowed_departures(
     return writer.start()
 
 
+def windowed_station_flow(lines: DataFrame, window: str = "1 hour", lateness: str = "30 days") -> DataFrame:
+    """Departures, arrivals and net flow per station and event-time window.
+
+    Each valid journey is a departure at its start time from its start station
+    and an arrival at its end time at its end station; both kinds of event go
+    through one windowed aggregation with a watermark, and a window is emitted
+    once the watermark (latest event time seen minus ``lateness``) passes its
+    end. Events behind the watermark when they arrive are dropped.
+    """
+    journeys = valid_journeys(ingest(lines))
+    events = journeys.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("start_station_id").alias("station_id"),
+                    wall_clock_instant(F.col("start_ts")).alias("event_time"),
+                    F.lit(1).alias("departure"),
+                    F.lit(0).alias("arrival"),
+                ),
+                F.struct(
+                    F.col("end_station_id").alias("station_id"),
+                    wall_clock_instant(F.col("end_ts")).alias("event_time"),
+                    F.lit(0).alias("departure"),
+                    F.lit(1).alias("arrival"),
+                ),
+            )
+        )
+    )
+    flows = (
+        events.withWatermark("event_time", lateness)
+        .groupBy(F.window("event_time", window), "station_id")
+        .agg(F.sum("departure").alias("departures"), F.sum("arrival").alias("arrivals"))
+    )
+    return flows.select(
+        "station_id",
+        instant_wall_clock(F.col("window.start")).alias("window_start"),
+        instant_wall_clock(F.col("window.end")).alias("window_end"),
+        "departures",
+        "arrivals",
+        (F.col("arrivals") - F.col("departures")).alias("net_flow"),
+    )
+
+
+def start_station_flow(
+    lines: DataFrame,
+    output: str,
+    checkpoint: str,
+    window: str = "1 hour",
+    lateness: str = "30 days",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Write each closed station-flow window to a Parquet sink."""
+    writer = (
+        windowed_station_flow(lines, window, lateness)
+        .writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 # Named queries over a tables folder: stream the journey lines to the end.
 
 RUN_TO_END = {"availableNow": True}
@@ -369,3 +433,12 @@ def windowed_departures_query(spark: SparkSession, folder: str) -> DataFrame:
         _journey_stream(spark, folder), f"{root}/out", f"{root}/_checkpoint", trigger=RUN_TO_END
     ).awaitTermination()
     return spark.read.parquet(f"{root}/out")
+
+
+def station_flow_stream_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all journey lines through hourly station flows; return the closed windows."""
+    root = new_work_folder(spark, "station_flow_stream")
+    start_station_flow(
+        _journey_stream(spark, folder), f"{root}/out", f"{root}/_checkpoint", trigger=RUN_TO_END
+    ).awaitTermination()
+    return spark.read.parquet(f"{root}/out")

@@ -211,3 +211,31 @@ def test_windows_close_after_lateness_and_late_rows_are_dropped(spark, scratch):
     # 10:40 journey arriving later is too late; 12:00-13:00 closed after the
     # second delivery (watermark 13:10); 14:00-15:00 is still open.
     assert got == {(1, 10, 2), (2, 12, 1)}
+
+
+def test_station_flow_windows(spark, scratch):
+    landing = scratch / "landing"
+    out, ck = str(scratch / "flow"), str(scratch / "flow_ck")
+    schema = tables.JOURNEY_LINES_SCHEMA
+
+    def deliver(name, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(landing / name))
+
+    def run():
+        stream = streaming.line_stream(spark, str(landing / "*"))
+        streaming.start_station_flow(stream, out, ck, lateness="1 hour", trigger={"availableNow": True}).awaitTermination()
+
+    # Made-up journeys: station 1 to 2 at 10:05-10:50, a round trip at 2 at
+    # 10:30-10:40, and one at 13:00 (station 3 to 4) whose arrival moves the
+    # watermark to 12:10, closing the 10:00 window.
+    deliver("a", [
+        (1, "made_up.csv", 1, "1,2700,7,05/03/2025 10:50,2,End,05/03/2025 10:05,1,Start", None),
+        _journey_row(2, "05/03/2025 10:30", "05/03/2025 10:40", 2),
+    ])
+    deliver("b", [
+        (3, "made_up.csv", 3, "3,600,7,05/03/2025 13:10,4,End,05/03/2025 13:00,3,Start", None),
+    ])
+    run()
+    got = {(r.station_id, r.window_start.hour, r.departures, r.arrivals, r.net_flow)
+           for r in spark.read.parquet(out).collect()}
+    assert got == {(1, 10, 1, 0, -1), (2, 10, 1, 2, 1)}
