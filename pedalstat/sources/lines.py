@@ -73,5 +73,9 @@ def write_rejects(rejects: DataFrame, path: str, overwrite: bool = False) -> Non
 
 
 def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a folder written by :func:`write_lines` as ``line STRING`` rows."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """Read back a folder written by :func:`write_lines` as ``line STRING`` rows.
+
+    The writer ends every line with ``\n``, so only ``\n`` separates lines
+    here: a carriage return inside a value comes back as written.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))

@@ -176,3 +176,13 @@ def test_typing_job_writes_a_table(spark, journey_source, scratch):
     assert typed.count() == 14
     assert typed.where("is_valid").count() == 6
     assert typed.where("is_valid AND start_station_id = 99").first().end_station_id == 1
+
+
+def test_written_lines_read_back_exactly(spark, scratch):
+    from pedalstat.sources.lines import read_written_lines, write_lines
+
+    # Made-up values with a carriage return, a tab and trailing blanks inside.
+    values = ["a\rb", "tab\there", "  spaced  ", "", "Zoë,Ærø"]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    write_lines(df, str(scratch / "out"))
+    assert Counter(r.line for r in read_written_lines(spark, str(scratch / "out")).collect()) == Counter(values)
