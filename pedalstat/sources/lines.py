@@ -31,10 +31,14 @@ def spread(lines: DataFrame) -> DataFrame:
     the shuffle. An input with at least as many partitions as cores is
     returned unchanged and never shuffled.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        partitions = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the engine (Spark Connect) cannot
+        # see the scan's partitions; the input is then used as it is.
+        return lines
+    return lines.repartition(cores) if partitions < cores else lines
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
