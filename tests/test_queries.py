@@ -10,6 +10,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import expected as ex
 from pedalstat import queries as Q
@@ -136,3 +137,25 @@ def test_duration_profile_within_rank_error(spark, tables):
             at_most = sum(1 for v in values if v <= value)
             target = q * len(values)
             assert below - 1 <= target <= at_most + 1
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    from pedalstat.operators import aggregates, reports
+    from pedalstat.operators.ingest import classify_lines, ingest, valid_journeys
+    from pedalstat.sources import tables as source_tables
+
+    lines = source_tables.read_table(spark, str(data_dir / "odd"), source_tables.JOURNEY_LINES)
+    layouts = [lines.coalesce(1), lines.repartition(7), lines.orderBy(F.rand(seed=3)).repartition(3)]
+
+    def results(df):
+        valid = valid_journeys(ingest(df))
+        return (
+            _multiset(aggregates.start_station_counts(valid).collect()),
+            _multiset(aggregates.distinct_bikes_per_station(valid).collect()),
+            _multiset(reports.repeated_rentals(valid).collect()),
+            _multiset(classify_lines(df).groupBy("status").count().collect()),
+        )
+
+    first = results(layouts[0])
+    for layout in layouts[1:]:
+        assert results(layout) == first
