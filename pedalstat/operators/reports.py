@@ -306,3 +306,49 @@ def route_imbalance(journeys: DataFrame) -> DataFrame:
         F.count_if(~F.col("_forward")).alias("b_to_a"),
     )
     return pairs.select("*", (F.col("a_to_b") - F.col("b_to_a")).alias("imbalance"))
+
+
+def hourly_station_balance(journeys: DataFrame) -> DataFrame:
+    """Net flow of bikes per station and wall-clock hour, with the balance over the day.
+
+    A departure counts in the hour it starts at its start station, an arrival
+    in the hour it ends at its end station. ``running_balance`` sums
+    ``net_flow`` from the first hour of the day up to this one, so a falling
+    balance shows a station emptying. Counts are reduced to one row per
+    (station, day, hour) before the running sum, so each window partition
+    holds at most 24 rows however busy the station.
+    """
+    events = journeys.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("start_station_id").alias("station_id"),
+                    F.col("start_ts").alias("at"),
+                    F.lit(1).alias("departure"),
+                    F.lit(0).alias("arrival"),
+                ),
+                F.struct(
+                    F.col("end_station_id").alias("station_id"),
+                    F.col("end_ts").alias("at"),
+                    F.lit(0).alias("departure"),
+                    F.lit(1).alias("arrival"),
+                ),
+            )
+        )
+    )
+    hourly = events.groupBy(
+        "station_id", F.col("at").cast("date").alias("day"), F.hour("at").alias("hour")
+    ).agg(F.sum("departure").alias("departures"), F.sum("arrival").alias("arrivals"))
+    net = F.col("arrivals") - F.col("departures")
+    day_so_far = (
+        Window.partitionBy("station_id", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return hourly.select(
+        "station_id",
+        "day",
+        "hour",
+        "departures",
+        "arrivals",
+        net.alias("net_flow"),
+        F.sum(net).over(day_so_far).alias("running_balance"),
+    )

@@ -303,3 +303,8 @@ def route_imbalance(spark: SparkSession, folder: str) -> DataFrame:
 def journey_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th-percentile journey duration per start station."""
     return aggregates.journey_duration_profile(_valid(spark, folder))
+
+
+def hourly_station_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Net flow per station and hour, with the running balance over each day."""
+    return reports.hourly_station_balance(_valid(spark, folder))

@@ -194,6 +194,17 @@ def expected(name: str, j: Journeys, s: Stations, manifest: pd.DataFrame) -> lis
         c = Counter((t["start_station_id"], t["end_station_id"]) for _, t in valid)
         pairs = {(min(a, b), max(a, b)) for a, b in c if a != b}
         return [(a, b, c[(a, b)], c[(b, a)], c[(a, b)] - c[(b, a)]) for a, b in pairs]
+    if name == "hourly_station_balance":
+        dep, arr = Counter(), Counter()
+        for _, t in valid:
+            dep[(t["start_station_id"], t["start_ts"].date(), t["start_ts"].hour)] += 1
+            arr[(t["end_station_id"], t["end_ts"].date(), t["end_ts"].hour)] += 1
+        out, running = [], Counter()
+        for key in sorted(set(dep) | set(arr)):
+            net = arr[key] - dep[key]
+            running[key[:2]] += net
+            out.append(key + (dep[key], arr[key], net, running[key[:2]]))
+        return out
     # Everything below needs the station lookup.
     if name == "station_line_check":
         return s.problems

@@ -48,6 +48,7 @@ EXACT_QUERIES = [
     "duration_mismatches",
     "late_reported_journeys",
     "route_imbalance",
+    "hourly_station_balance",
 ]
 
 FOLDERS = ["sf0.001", "odd"]
