@@ -1,8 +1,10 @@
 """Splitting a CSV line of the extract dialect into its fields.
 
 The dialect: comma separator, double quote, backslash escape, one record per
-physical line. The split runs as JVM-side regular expressions (Java syntax),
-so it stays inside whole-stage code generation and never enters Python.
+physical line. The split runs as JVM-side regular expressions (Java syntax)
+and string functions, so no line ever enters Python. Lines without quotes or
+backslashes take a plain split; the per-field unescaping of the others runs as
+a higher-order function over the field array.
 
 Rules:
 - a comma separates fields only outside quotes; a quote toggles quoting

@@ -19,26 +19,21 @@ def double_text(value: Column) -> Column:
     return value.cast("double").cast("string")
 
 
-def journey_line(prefix: str = "") -> Column:
+def journey_line() -> Column:
     """``rental_id,bike_id,start_station_id,start,end,end_station_id,duration``.
 
-    Reads the journey columns of the current frame (optionally under a struct
-    prefix such as ``"j."``). Rows must be valid journeys: a null would be
-    skipped by the join and shift the columns.
+    Reads the journey columns of the current frame. Rows must be valid
+    journeys: a null would be skipped by the join and shift the columns.
     """
-
-    def c(name: str) -> Column:
-        return F.col(prefix + name)
-
     return F.concat_ws(
         ",",
-        c("rental_id"),
-        c("bike_id").cast("string"),
-        c("start_station_id").cast("string"),
-        timestamp_text(c("start_ts")),
-        timestamp_text(c("end_ts")),
-        c("end_station_id").cast("string"),
-        c("duration").cast("string"),
+        F.col("rental_id"),
+        F.col("bike_id").cast("string"),
+        F.col("start_station_id").cast("string"),
+        timestamp_text(F.col("start_ts")),
+        timestamp_text(F.col("end_ts")),
+        F.col("end_station_id").cast("string"),
+        F.col("duration").cast("string"),
     )
 
 
