@@ -6,10 +6,12 @@ of lines (for example the Parquet line tables). Outputs are sharded text folders
 with no header and no order; an existing output folder is refused before any
 work starts unless ``overwrite`` is set.
 
-Plans, as Spark runs them:
+Plans, as Spark runs them (text sources with fewer partitions than cores first
+get a round-robin exchange, see :func:`pedalstat.sources.lines.spread`):
 
-- copy: scan -> write; no exchange.
-- projection: scan -> split/type -> filter -> render -> write; no exchange.
+- copy: scan -> write.
+- typing: scan -> filter -> split/type -> Parquet write.
+- projection: scan -> filter -> split/type -> filter -> render -> write.
 - count: scan -> filter -> split/type -> partial count -> exchange on the
   station id -> final count, persisted (one row per station) -> render ->
   write, and the header-filtered line total from the same small aggregate.
