@@ -88,6 +88,23 @@ def _pending_lines(lines: DataFrame, pending: Pending) -> DataFrame:
     return lines.join(files, "file_name", "inner")
 
 
+def _log_schema(extra: str) -> T.StructType:
+    """Commit rows: one per applied file, naming what the commit made visible."""
+    return T.StructType(
+        [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("batch", T.LongType()),
+            T.StructField("seq", T.LongType()),
+            T.StructField(extra, T.StringType()),
+            T.StructField("committed_at", T.TimestampType()),
+        ]
+    )
+
+
+COUNT_LOG_SCHEMA = _log_schema("snapshot")
+FILE_LOG_SCHEMA = _log_schema("attempt")
+
+
 def _commit_files(log: CommitLog, pending: Pending, seq: int, **extra: str) -> None:
     """Record every pending file of this run as applied, in one small append."""
     rows = pending.files.select(
@@ -117,10 +134,9 @@ COUNT_STATE_SCHEMA = T.StructType(
 
 
 def _current_counts(spark: SparkSession, log: CommitLog) -> DataFrame:
-    committed = log.read()
-    if committed is None:
+    latest = log.latest()
+    if latest is None:
         return spark.createDataFrame([], COUNT_STATE_SCHEMA)
-    latest = committed.orderBy(F.col("seq").desc()).select("snapshot").first()
     return spark.read.schema(COUNT_STATE_SCHEMA).parquet(latest["snapshot"])
 
 
@@ -140,7 +156,7 @@ def update_start_station_counts(
     applied in this run; the rest wait for the next run.
     """
     spark = lines.sparkSession
-    log = CommitLog(spark, store)
+    log = CommitLog(spark, store, COUNT_LOG_SCHEMA)
     pending = find_pending(log, manifest, period, max_batches)
     if pending.batches:
         tagged = ingest(_pending_lines(lines, pending)).where(F.col("is_valid"))
@@ -196,7 +212,7 @@ def load_extract_files(
     pending files, partitioned by kind.
     """
     spark = lines.sparkSession
-    log = CommitLog(spark, store)
+    log = CommitLog(spark, store, FILE_LOG_SCHEMA)
     pending = find_pending(log, manifest, period, max_batches)
     if pending.batches:
         typed = ingest(_pending_lines(lines, pending))

@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalstat.session import path_exists
 
@@ -26,12 +27,17 @@ def new_attempt_id() -> str:
 
 
 class CommitLog:
-    """Append-only log of committed rows under ``<root>/_commits``."""
+    """Append-only log of committed rows under ``<root>/_commits``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The rows have a fixed ``schema``, so a log whose first commit was cut off
+    (a folder holding only the writer's temporary files) reads as empty.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.path = f"{self.root}/_commits"
+        self.schema = schema
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -40,7 +46,14 @@ class CommitLog:
         """All committed rows, or None before the first commit."""
         if not self.exists():
             return None
-        return self.spark.read.parquet(self.path)
+        log = self.spark.read.schema(self.schema).parquet(self.path)
+        return log if log.limit(1).count() else None
+
+    def latest(self) -> dict | None:
+        """The committed row with the highest ``seq``, or None before the first commit."""
+        log = self.read()
+        row = None if log is None else log.orderBy(F.col("seq").desc()).first()
+        return None if row is None else row.asDict()
 
     def next_sequence(self) -> int:
         """One more than the highest committed ``seq`` (0 for an empty log)."""

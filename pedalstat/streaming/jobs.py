@@ -45,6 +45,17 @@ COUNT_SCHEMA = T.StructType(
     [T.StructField("station_id", T.IntegerType()), T.StructField("journeys", T.LongType())]
 )
 
+# One commit row per micro-batch: the reject attempt and the snapshots it made current.
+BATCH_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("counts", T.StringType()),
+        T.StructField("report", T.StringType()),
+    ]
+)
+
 
 def stream_table_path(folder: str, name: str) -> str:
     """A glob naming exactly one table of a tables folder.
@@ -89,7 +100,7 @@ class AuditedCountSink:
         self.lookup = lookup
 
     def _log(self, spark: SparkSession) -> CommitLog:
-        return CommitLog(spark, self.root)
+        return CommitLog(spark, self.root, BATCH_LOG_SCHEMA)
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether this batch (or a later one) is already committed.
@@ -143,8 +154,7 @@ class AuditedCountSink:
         """Make one staged batch visible with one appended log row."""
         seq = 0 if latest is None else int(latest["seq"]) + 1
         row = spark.createDataFrame(
-            [(batch_id, seq, staged["attempt"], staged["counts"], staged["report"])],
-            "batch_id bigint, seq bigint, attempt string, counts string, report string",
+            [(batch_id, seq, staged["attempt"], staged["counts"], staged["report"])], BATCH_LOG_SCHEMA
         )
         self._log(spark).append(row)
 
@@ -157,11 +167,7 @@ class AuditedCountSink:
 
 
 def _latest(spark: SparkSession, root: str) -> dict | None:
-    log = CommitLog(spark, root).read()
-    if log is None:
-        return None
-    row = log.orderBy(F.col("seq").desc()).first()
-    return row.asDict()
+    return CommitLog(spark, root, BATCH_LOG_SCHEMA).latest()
 
 
 def _count_table(spark: SparkSession, latest: dict | None) -> DataFrame:
@@ -196,7 +202,7 @@ def committed_counters(spark: SparkSession, root: str) -> DataFrame:
 
 def committed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected line of every committed batch, as ``line``."""
-    log = CommitLog(spark, root).read()
+    log = CommitLog(spark, root, BATCH_LOG_SCHEMA).read()
     if log is None:
         return spark.createDataFrame([], "line string")
     rejects = spark.read.text(f"{root.rstrip('/')}/rejects")

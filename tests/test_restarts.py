@@ -51,9 +51,9 @@ def test_incremental_counts_survive_stop_and_rerun(spark, odd, scratch, monkeypa
     lines, manifest = tables.journey_lines(spark, odd), tables.extract_files(spark, odd)
     store = str(scratch / "store")
     first = incremental.update_start_station_counts(lines, manifest, store, max_batches=2)
-    assert rows(CommitLog(spark, store).read(), "file_name").total() == 2
+    assert rows(CommitLog(spark, store, incremental.COUNT_LOG_SCHEMA).read(), "file_name").total() == 2
     incremental.update_start_station_counts(lines, manifest, store, max_batches=1)
-    assert rows(CommitLog(spark, store).read(), "file_name").total() == 3
+    assert rows(CommitLog(spark, store, incremental.COUNT_LOG_SCHEMA).read(), "file_name").total() == 3
     fail_on_commit(monkeypatch, 1)
     with pytest.raises(Stop):
         incremental.update_start_station_counts(lines, manifest, store)
@@ -64,11 +64,30 @@ def test_incremental_counts_survive_stop_and_rerun(spark, odd, scratch, monkeypa
     assert rows(final, "station_id", "journeys") == want
     assert rows(again) == rows(final)
     assert first.count() > 0
-    log = CommitLog(spark, store).read()
+    log = CommitLog(spark, store, incremental.COUNT_LOG_SCHEMA).read()
     assert log.groupBy("file_name").count().where("count > 1").count() == 0
     assert log.select("file_name").distinct().count() == manifest.count()
 
 
+def test_cut_off_first_commit_is_ignored(spark, odd, scratch):
+    lines, manifest = tables.journey_lines(spark, odd), tables.extract_files(spark, odd)
+    store = scratch / "store"
+    # What a writer killed during the first commit leaves behind.
+    (store / "_commits" / "_temporary" / "0").mkdir(parents=True)
+    (store / "data" / "_temporary" / "0").mkdir(parents=True)
+    counts = incremental.update_start_station_counts(lines, manifest, str(store))
+    want = rows(Q.start_station_counts(spark, odd), "station_id", "journeys")
+    assert rows(counts, "station_id", "journeys") == want
+    journeys, _ = incremental.load_extract_files(lines, manifest, str(scratch / "files"))
+    assert journeys.count() > 0
+    live = scratch / "live"
+    (live / "_commits" / "_temporary" / "0").mkdir(parents=True)
+    sink = streaming.AuditedCountSink(str(live))
+    assert not sink.is_committed(spark, 0)
+    sink(lines, 0)
+    assert rows(streaming.committed_counts(spark, str(live))) == rows(Q.start_station_counts(spark, odd))
+
+
 def test_incremental_last_file(spark, odd, scratch):
     lines, manifest = tables.journey_lines(spark, odd), tables.extract_files(spark, odd)
     got = incremental.update_start_station_counts(lines, manifest, str(scratch / "s"))
@@ -128,7 +147,7 @@ def test_streaming_counts_survive_crash_and_restart(spark, odd, chunked_lines, s
     assert rows(streaming.committed_counts(spark, root)) == rows(Q.start_station_counts(spark, odd))
     assert rows(streaming.committed_rejects(spark, root)) == rows(Q.journey_rejects(spark, odd), "line")
     assert rows(streaming.committed_counters(spark, root)) == rows(Q.ingest_counters(spark, odd))
-    assert CommitLog(spark, root).read().count() >= 4
+    assert CommitLog(spark, root, streaming.BATCH_LOG_SCHEMA).read().count() >= 4
 
 
 def test_replayed_batch_is_not_counted_twice(spark, odd, scratch):
