@@ -185,12 +185,33 @@ def update_start_station_counts(
 JOURNEY_KIND = "journey"
 REJECT_KIND = "reject"
 
+# Rows of the loaded-data folder, partition columns included, so that reading
+# works even when no attempt has written a file of some kind (or any file).
+LOADED_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("rental_id", T.StringType()),
+        T.StructField("duration", T.IntegerType()),
+        T.StructField("bike_id", T.IntegerType()),
+        T.StructField("end_ts", T.TimestampNTZType()),
+        T.StructField("end_station_id", T.IntegerType()),
+        T.StructField("end_station_name", T.StringType()),
+        T.StructField("start_ts", T.TimestampNTZType()),
+        T.StructField("start_station_id", T.IntegerType()),
+        T.StructField("start_station_name", T.StringType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+
 
 def _committed_data(spark: SparkSession, store: str, log: CommitLog, kind: str) -> DataFrame | None:
     committed = log.read()
     if committed is None:
         return None
-    data = spark.read.parquet(f"{store}/data")
+    data = spark.read.schema(LOADED_SCHEMA).parquet(f"{store}/data")
     attempts = committed.select("attempt").distinct()
     # One attempt per run, so no size bound: adaptive execution broadcasts it
     # while small and shuffles it once it grows.

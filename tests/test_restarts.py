@@ -258,3 +258,23 @@ def test_station_flow_windows(spark, scratch):
     got = {(r.station_id, r.window_start.hour, r.departures, r.arrivals, r.net_flow)
            for r in spark.read.parquet(out).collect()}
     assert got == {(1, 10, 1, 0, -1), (2, 10, 1, 2, 1)}
+
+
+def test_files_without_lines_load_cleanly(spark, odd, scratch):
+    import datetime as dt
+
+    lines, manifest = tables.journey_lines(spark, odd), tables.extract_files(spark, odd)
+    # A made-up delivered file with no lines, delivered before all the others.
+    empty = spark.createDataFrame(
+        [("extracts/none/empty.csv", "none", dt.date(2024, 1, 1), dt.date(2024, 1, 7), dt.datetime(2024, 1, 8))],
+        manifest.schema,
+    )
+    listed = manifest.unionByName(empty)
+    store = str(scratch / "store")
+    journeys, rejects = incremental.load_extract_files(lines, listed, store, max_batches=1)
+    assert journeys.count() == 0 and rejects.count() == 0
+    journeys, rejects = incremental.load_extract_files(lines, listed, store)
+    typed = Q.journey_typing(spark, odd)
+    assert rows(journeys.drop("file_name")) == rows(typed.where("is_valid").drop("is_valid"))
+    counts = incremental.update_start_station_counts(lines, listed, str(scratch / "counts"), max_batches=1)
+    assert counts.count() == 0
