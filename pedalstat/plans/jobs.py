@@ -82,8 +82,13 @@ def projected_journeys(lines: DataFrame) -> DataFrame:
 
 def run_projection(lines: DataFrame, output: str, overwrite: bool = False) -> None:
     """Write ``rental_id,bike_id,start_station_id,start,end,end_station_id,duration`` per valid journey."""
-    refuse_existing(lines.sparkSession, output, overwrite=overwrite)
-    write_lines(projected_journeys(lines), output, "line", overwrite)
+    write_projection(projected_journeys(lines), output, overwrite)
+
+
+def write_projection(projected: DataFrame, output: str, overwrite: bool = False) -> None:
+    """Write the ``line`` column of :func:`projected_journeys` rows as a text folder."""
+    refuse_existing(projected.sparkSession, output, overwrite=overwrite)
+    write_lines(projected, output, "line", overwrite)
 
 
 def run_count(lines: DataFrame, output: str, overwrite: bool = False) -> int:

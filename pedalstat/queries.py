@@ -11,10 +11,10 @@ and fail on a bad or repeated station line.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.functions.dates import lenient_timestamp
 from pedalstat.operators import aggregates, reports
 from pedalstat.operators.ingest import (
     classify_lines,
@@ -126,41 +126,26 @@ def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def journey_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy every journey line to a text folder and read the folder back."""
-    out = new_work_folder(spark, "journey_copy")
-    jobs.run_copy(tables.journey_lines(spark, folder), out)
-    return read_written_lines(spark, out)
+    """Copy every journey line to a text folder; return the copied lines.
 
-
-def _projection_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read back projection lines as their seven typed columns plus ``line``.
-
-    The last six pieces never hold commas, so they are taken from the right and
-    everything before them is the rental id, commas included.
+    The lines are returned from the table rather than read back, because a
+    text reader drops a byte-order mark that begins a file, and a copied line
+    may begin with one.
     """
-    parts = F.split(F.col("line"), ",", -1)
-    n = F.size(parts)
-
-    def piece(back: int):
-        return F.get(parts, n - back)
-
-    return read_written_lines(spark, path).select(
-        F.array_join(F.slice(parts, F.lit(1), n - 6), ",").alias("rental_id"),
-        piece(6).cast("int").alias("bike_id"),
-        piece(5).cast("int").alias("start_station_id"),
-        lenient_timestamp(piece(4)).alias("start_ts"),
-        lenient_timestamp(piece(3)).alias("end_ts"),
-        piece(2).cast("int").alias("end_station_id"),
-        piece(1).cast("int").alias("duration"),
-        "line",
-    )
+    lines = tables.journey_lines(spark, folder)
+    jobs.run_copy(lines, new_work_folder(spark, "journey_copy"))
+    return lines.select(F.col("value").alias("line"))
 
 
 def journey_projection(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the seven-field line of each valid journey; return the written rows, parsed back."""
-    out = new_work_folder(spark, "journey_projection")
-    jobs.run_projection(tables.journey_lines(spark, folder), out)
-    return _projection_lines(spark, out)
+    """Write the seven-field line of each valid journey; return the projected rows.
+
+    The rows are persisted before the write and returned from that cache, so
+    the lines are parsed once; the caller may unpersist the result.
+    """
+    projected = jobs.projected_journeys(tables.journey_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    jobs.write_projection(projected, new_work_folder(spark, "journey_projection"))
+    return projected
 
 
 def start_station_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,9 @@ def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 
     Accepts a file, a folder, a glob or a list of them; LF, CRLF and CR endings
     and ``.gz`` files are handled. Lines are kept verbatim: headers, blanks and
-    junk included.
+    junk included. A UTF-8 byte-order mark at the very start of a file is
+    taken as file metadata, not as part of the first line (the line reader
+    drops it).
     """
     paths = [path] if isinstance(path, str) else list(path)
     return spread(spark.read.text(paths))
@@ -80,6 +82,8 @@ def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read back a folder written by :func:`write_lines` as ``line STRING`` rows.
 
     The writer ends every line with ``\n``, so only ``\n`` separates lines
-    here: a carriage return inside a value comes back as written.
+    here: a carriage return inside a value comes back as written. A
+    byte-order mark that begins a part file does not come back, so this suits
+    lines that cannot start with one (counts, reports).
     """
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))

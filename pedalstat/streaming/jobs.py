@@ -90,7 +90,9 @@ class AuditedCountSink:
     """``foreachBatch`` sink keeping per-station counts, rejects and, optionally, the report.
 
     Layout under ``root``: ``counts/<id>`` snapshots of the count table (a null
-    station id holds the invalid lines), ``rejects/attempt=<id>`` text folders,
+    station id holds the invalid lines), ``rejects/attempt=<id>`` Parquet
+    folders of rejected lines (Parquet keeps every line exactly, a leading
+    byte-order mark included),
     ``report/<id>`` snapshots of the report, and ``_commits`` naming, per batch,
     the snapshots and reject attempt that are current.
     """
@@ -127,7 +129,9 @@ class AuditedCountSink:
         typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             attempt = new_attempt_id()
-            typed.where(~F.col("is_valid")).select("value").write.text(f"{self.root}/rejects/attempt={attempt}")
+            typed.where(~F.col("is_valid")).select(F.col("value").alias("line")).write.parquet(
+                f"{self.root}/rejects/attempt={attempt}"
+            )
             found = typed.groupBy("station_id").agg(F.count(F.lit(1)).alias("journeys"))
             current = _count_table(spark, latest)
             merged = (
@@ -205,11 +209,11 @@ def committed_rejects(spark: SparkSession, root: str) -> DataFrame:
     log = CommitLog(spark, root, BATCH_LOG_SCHEMA).read()
     if log is None:
         return spark.createDataFrame([], "line string")
-    rejects = spark.read.text(f"{root.rstrip('/')}/rejects")
+    rejects = spark.read.schema("line string, attempt string").parquet(f"{root.rstrip('/')}/rejects")
     attempts = log.select("attempt").distinct()
     # One attempt per committed batch, so no size bound: adaptive execution
     # broadcasts it while small and shuffles it once it grows.
-    return rejects.join(attempts, "attempt", "left_semi").select(F.col("value").alias("line"))
+    return rejects.join(attempts, "attempt", "left_semi").select("line")
 
 
 def committed_report(spark: SparkSession, root: str) -> DataFrame:

@@ -278,3 +278,12 @@ def test_files_without_lines_load_cleanly(spark, odd, scratch):
     assert rows(journeys.drop("file_name")) == rows(typed.where("is_valid").drop("is_valid"))
     counts = incremental.update_start_station_counts(lines, listed, str(scratch / "counts"), max_batches=1)
     assert counts.count() == 0
+
+
+def test_rejects_keep_a_leading_byte_order_mark(spark, scratch):
+    root = str(scratch / "sink")
+    # A made-up header carrying a byte-order mark: a reject, kept byte for byte.
+    marked = "﻿Rental Id,Duration"
+    batch = spark.createDataFrame([(1, marked)], "line_id long, value string")
+    streaming.AuditedCountSink(root)(batch, 0)
+    assert [r.line for r in streaming.committed_rejects(spark, root).collect()] == [marked]
