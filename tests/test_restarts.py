@@ -283,7 +283,7 @@ def test_files_without_lines_load_cleanly(spark, odd, scratch):
 def test_rejects_keep_a_leading_byte_order_mark(spark, scratch):
     root = str(scratch / "sink")
     # A made-up header carrying a byte-order mark: a reject, kept byte for byte.
-    marked = "﻿Rental Id,Duration"
+    marked = "\ufeffRental Id,Duration"
     batch = spark.createDataFrame([(1, marked)], "line_id long, value string")
     streaming.AuditedCountSink(root)(batch, 0)
     assert [r.line for r in streaming.committed_rejects(spark, root).collect()] == [marked]
