@@ -66,7 +66,8 @@ def find_pending(log: CommitLog, manifest: DataFrame, period: str, max_batches:
     """Manifest files not yet committed, and the ordered batch keys to apply now.
 
     Only the distinct batch keys and file counts reach the driver; the file
-    names stay distributed.
+    names stay distributed, written once under the store so that the run
+    loads and commits exactly that list.
     """
     files = manifest.select("file_name", "delivered_at", batch_key(F.col("delivered_at"), period).alias("batch"))
     committed = log.read()
@@ -76,7 +77,13 @@ def find_pending(log: CommitLog, manifest: DataFrame, period: str, max_batches:
     if max_batches is not None:
         per_batch = per_batch[:max_batches]
     keys = [int(r["batch"]) for r in per_batch]
-    chosen = files.where(F.col("batch").isin(keys)) if keys else files.limit(0)
+    if not keys:
+        return Pending(files.limit(0), keys, 0)
+    # Freeze the list: the load and the commit must name the same files even
+    # if the manifest gains rows meanwhile.
+    frozen = f"{log.root}/pending/{new_attempt_id()}"
+    files.where(F.col("batch").isin(keys)).write.parquet(frozen)
+    chosen = manifest.sparkSession.read.parquet(frozen)
     return Pending(chosen, keys, sum(int(r["n"]) for r in per_batch))
 
 

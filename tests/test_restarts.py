@@ -287,3 +287,17 @@ def test_rejects_keep_a_leading_byte_order_mark(spark, scratch):
     batch = spark.createDataFrame([(1, marked)], "line_id long, value string")
     streaming.AuditedCountSink(root)(batch, 0)
     assert [r.line for r in streaming.committed_rejects(spark, root).collect()] == [marked]
+
+
+def test_run_loads_and_commits_one_frozen_file_list(spark, odd, scratch, monkeypatch):
+    lines, manifest = tables.journey_lines(spark, odd), tables.extract_files(spark, odd)
+    store = scratch / "store"
+    log = CommitLog(spark, str(store), incremental.FILE_LOG_SCHEMA)
+    pending = incremental.find_pending(log, manifest, "day", 2)
+    frozen = list((store / "pending").iterdir())
+    assert len(frozen) == 1
+    assert pending.files.count() == spark.read.parquet(str(frozen[0])).count() == 2
+    incremental.load_extract_files(lines, manifest, str(store), max_batches=2)
+    committed = {r.file_name for r in log.read().collect()}
+    first_two = {r.file_name for r in manifest.orderBy("delivered_at", "file_name").limit(2).collect()}
+    assert committed == first_two
