@@ -25,6 +25,10 @@ only ever see committed data, so no file is lost, partly loaded or applied
 twice. The journey lines are scanned once per run. ``max_batches`` bounds how
 many delivery periods one run takes on, so a large backlog can be worked off in
 several smaller commits.
+
+A store has one writer at a time: two runs started together against the same
+store would both find the same pending files. Schedule the runs (one per
+delivery period, say) rather than starting them concurrently.
 """
 
 from __future__ import annotations
