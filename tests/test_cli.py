@@ -48,3 +48,17 @@ def test_incremental_jobs_from_the_command_line(spark, data_dir, scratch):
     assert 0 < first["stations"] <= final["stations"] == again["stations"]
     loaded = run(spark, ["load-files", "--lines", lines, "--manifest", manifest, "--store", str(scratch / "files")])
     assert loaded["journeys"] > 0 and loaded["rejects"] > 0
+
+
+def test_windowed_streams_from_the_command_line(spark, scratch):
+    landing = scratch / "landing"
+    # Made-up journeys: two at 10:xx, then one at 13:00 that closes the 10:00 window.
+    write_text(landing / "a.csv", [
+        "1,60,7,05/03/2025 10:10,2,E,05/03/2025 10:05,1,S",
+        "2,60,8,05/03/2025 10:40,1,E,05/03/2025 10:30,2,S",
+        "3,60,9,05/03/2025 13:10,4,E,05/03/2025 13:00,3,S",
+    ])
+    for job in ("stream-departures", "stream-flow"):
+        out = run(spark, [job, "--source", str(landing), "--output", str(scratch / job), "--checkpoint",
+                          str(scratch / f"{job}-ck"), "--lateness", "1 hour", "--once"])
+        assert out["windows"] == 2
