@@ -69,6 +69,14 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--interval", default="1 minute", help="micro-batch interval when running continuously")
         for option in extra:
             p.add_argument(f"--{option}", required=True)
+    p = sub.add_parser("stream-projection", help="append the seven-field row of each arriving valid journey")
+    p.add_argument("--source", required=True, help="folder or glob where journey files land")
+    p.add_argument("--format", default="text", choices=("text", "parquet"))
+    p.add_argument("--output", required=True, help="Parquet folder of projected journeys")
+    p.add_argument("--checkpoint", required=True, help="checkpoint folder")
+    p.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    p.add_argument("--interval", default="1 minute", help="micro-batch interval when running continuously")
+
     for name, help_text in (
         ("stream-departures", "departures per start station and hour, written as windows close"),
         ("stream-flow", "departures, arrivals and net flow per station and hour, written as windows close"),
@@ -117,6 +125,9 @@ def run(spark: SparkSession, argv: Sequence[str]) -> dict:
         return {"job": args.job, "journeys": journeys.count(), "rejects": rejects.count()}
     stream = streaming.line_stream(spark, args.source, fmt=args.format)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
+    if args.job == "stream-projection":
+        streaming.start_journey_projection(stream, args.output, args.checkpoint, trigger).awaitTermination()
+        return {"job": args.job, "journeys": spark.read.parquet(args.output).count()}
     if args.job in ("stream-departures", "stream-flow"):
         start = streaming.start_windowed_departures if args.job == "stream-departures" else streaming.start_station_flow
         start(stream, args.output, args.checkpoint, args.window, args.lateness, trigger).awaitTermination()

@@ -36,6 +36,9 @@ def test_stream_counts_from_the_command_line(spark, scratch):
     out = run(spark, ["stream-counts", "--source", str(landing), "--sink", str(scratch / "sink"), "--once"])
     assert out["elements_valid"] == 6
     assert out["elements_discarded"] == len(REJECTED)
+    out = run(spark, ["stream-projection", "--source", str(landing), "--output", str(scratch / "proj"),
+                      "--checkpoint", str(scratch / "proj-ck"), "--once"])
+    assert out["journeys"] == 6
 
 
 def test_incremental_jobs_from_the_command_line(spark, data_dir, scratch):
