@@ -25,7 +25,7 @@ from pedalstat.operators.ingest import (
     with_fields,
 )
 from pedalstat.operators.ingest import ingest_counters as counters_of
-from pedalstat.operators.stations import load_station_lookup
+from pedalstat.operators.stations import StationLookup, load_station_lookup
 from pedalstat.operators.stations import station_line_check as line_problems
 from pedalstat.plans import jobs
 from pedalstat.session import new_work_folder
@@ -37,7 +37,7 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return valid_journeys(ingest(tables.journey_lines(spark, folder)))
 
 
-def _lookup(spark: SparkSession, folder: str):
+def _lookup(spark: SparkSession, folder: str) -> StationLookup:
     return load_station_lookup(tables.station_lines(spark, folder))
 
 
