@@ -51,9 +51,11 @@ class CommitLog:
 
     def latest(self) -> dict | None:
         """The committed row with the highest ``seq``, or None before the first commit."""
-        log = self.read()
-        row = None if log is None else log.orderBy(F.col("seq").desc()).first()
-        return None if row is None else row.asDict()
+        if not self.exists():
+            return None
+        log = self.spark.read.schema(self.schema).parquet(self.path)
+        rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
+        return rows[0].asDict() if rows else None
 
     def next_sequence(self) -> int:
         """One more than the highest committed ``seq`` (0 for an empty log)."""
