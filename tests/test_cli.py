@@ -65,3 +65,15 @@ def test_windowed_streams_from_the_command_line(spark, scratch):
         out = run(spark, [job, "--source", str(landing), "--output", str(scratch / job), "--checkpoint",
                           str(scratch / f"{job}-ck"), "--lateness", "1 hour", "--once"])
         assert out["windows"] == 2
+
+
+def test_every_command_has_help(spark, capsys):
+    import pytest
+
+    commands = ["copy", "typing", "projection", "count", "audited-count", "station-report", "update-counts",
+                "load-files", "stream-counts", "stream-report", "stream-projection", "stream-departures", "stream-flow"]
+    for command in commands:
+        with pytest.raises(SystemExit) as exit_info:
+            run(spark, [command, "--help"])
+        assert exit_info.value.code == 0
+        assert "--" in capsys.readouterr().out
