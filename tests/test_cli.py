@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from pedalstat.__main__ import run
 from test_jobs import DIRTY_JOURNEYS, REJECTED, STATIONS, read_lines, write_text
 
@@ -68,8 +70,6 @@ def test_windowed_streams_from_the_command_line(spark, scratch):
 
 
 def test_every_command_has_help(spark, capsys):
-    import pytest
-
     commands = ["copy", "typing", "projection", "count", "audited-count", "station-report", "update-counts",
                 "load-files", "stream-counts", "stream-report", "stream-projection", "stream-departures", "stream-flow"]
     for command in commands:
