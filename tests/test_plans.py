@@ -93,3 +93,14 @@ def test_broadcast_only_within_the_checked_size(spark, folder):
     assert "broadcast" in hinted.lower()
     too_big = StationLookup(lookup.frame, MAX_BROADCAST_STATIONS + 1).join_side()
     assert "broadcast" not in too_big._jdf.queryExecution().logical().toString().lower()
+
+
+def test_pending_files_are_broadcast_to_the_line_scan(spark, folder, lines, tmp_path):
+    from pedalstat.plans import incremental
+    from pedalstat.sources.committed import CommitLog
+
+    log = CommitLog(spark, str(tmp_path / "store"), incremental.FILE_LOG_SCHEMA)
+    pending = incremental.find_pending(log, tables.extract_files(spark, folder), "day", None)
+    assert pending.count <= incremental.MAX_BROADCAST_FILES
+    hinted = incremental._pending_lines(lines, pending)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in hinted.lower()
