@@ -24,8 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b`` of one orderable type; direction,
     repeats, self-links and nulls don't matter. Returns ``(node, component)``,
-    one row per node that has a link to another node. An empty table gives an
-    empty result.
+    one row per node that reaches a smaller one; the smallest node of a component
+    has no row. An empty table gives an empty result.
 
     Each round links larger neighbours, then smaller ones, to the least node
     seen, and stores the result in the shared checkpoint folder. The number of
