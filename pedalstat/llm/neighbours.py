@@ -106,8 +106,8 @@ def _nearest_in_block(k: int):
                 bar = -np.inf
                 if len(likely) > LIKELIEST * k:
                     likeliest = np.argpartition(likely, -LIKELIEST * k)[-LIKELIEST * k :]
-                    bar = np.partition((data[likeliest] * asked[i]).sum(axis=1), -k)[-k]
-                    most[likely >= likely[likeliest].min()] = np.inf  # with copies of the last one
+                    bar = np.partition((data[likeliest] * units[i]).sum(axis=1), -k)[-k]
+                    most[likeliest] = np.inf
                 chosen = np.flatnonzero((most >= bar) & ~own)
                 scores = (data[chosen] * asked[i]).sum(axis=1)
                 best = np.lexsort((ids[chosen], -scores))[:k]
