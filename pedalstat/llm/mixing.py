@@ -166,6 +166,35 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The documents as often as a mix takes them.
+
+    ``mix`` is what :func:`mix_sources` returns for ``docs``. A document comes once for each
+    time that all its words are taken, and once more with its first words if the mix takes
+    only those. All columns stay; ``n_chars``, if there, is counted anew.
+    """
+    taken = mix.where("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("taken"), F.max("size").alias("size"))
+    shares = taken.select(
+        F.col("doc_id").alias("mixed_doc"),
+        # The words of each copy; null stands for all.
+        F.explode(
+            F.expr(
+                """concat(array_repeat(cast(null as int), cast(taken div size as int)),
+                          if(taken % size > 0, array(cast(taken % size as int)), cast(array() as array<int>)))"""
+            )
+        ).alias("first_words"),
+    )
+    # Each piece is one word with the white space before it.
+    pieces = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    text = F.when(F.col("first_words").isNull(), F.col("doc.text")).otherwise(
+        F.array_join(F.slice(pieces, F.lit(1), F.col("first_words")), "")
+    )
+    copies = docs.select(F.struct("*").alias("doc")).join(shares, F.col("doc.doc_id") == F.col("mixed_doc"))
+    copies = copies.select("doc", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return copies.select(*(new[c].alias(c) if c in new else F.col(f"doc.{c}") for c in docs.columns))
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of all documents, with sources weighing 1, 2, 3, and so on in turn."""
     return mix_sources(read_table(spark, folder, "documents"))

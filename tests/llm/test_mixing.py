@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from pedalstat.llm.mixing import SLOTS, mix_sources
+from pedalstat.llm.mixing import SLOTS, mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, text string, source string, taken string, rank int"
 
@@ -61,3 +61,16 @@ def test_repeated_rows_and_empty_tables(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
     blank = mix_sources(spark.createDataFrame([(1, None, None, "x", 0)], SCHEMA)).collect()
     assert [(r.size, r.target, r.taken) for r in blank] == [(0, 0.0, 0)]
+
+
+def test_mixed_documents_hold_the_taken_words(spark):
+    rows = [(i, " ".join(f" {i}w{k}\n" for k in range(5 + i)), "ab"[i % 2], "x", 0) for i in range(30)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    mix = mix_sources(frame, weights=(1, 9))
+    mixed = mixed_documents(frame, mix)
+    assert mixed.columns == frame.columns
+    words = defaultdict(int)
+    for r in mixed.collect():
+        assert rows[r.doc_id][1].startswith(r.text)
+        words[r.doc_id] += len(r.text.split())
+    assert words == {r.doc_id: r.taken for r in mix.collect() if r.taken}
