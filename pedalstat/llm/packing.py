@@ -15,8 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.llm.tables import read_table
-from pedalstat.session import new_work_folder
+from pedalstat.llm.tables import read_table, stored
 
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -155,9 +154,7 @@ def pack_documents(
     packed = docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(
         lambda batches: _packed_partition(batches, ranks, length, open_windows), SPARK_PIECES
     )
-    folder = new_work_folder(spark, "packed")
-    packed.withColumn("ids_crc32", F.crc32("ids")).write.parquet(folder)
-    pieces = spark.read.parquet(folder)
+    pieces = stored(packed.withColumn("ids_crc32", F.crc32("ids")), "packed")
     left = pieces.where("leftover")
     tasks = -(-left.count() // LEFTOVERS_PER_TASK) or 1
     names = PIECES.names

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.session import checkpoint_root
+from pedalstat.session import checkpoint_root, new_work_folder
 
 SPACES = r"[\x20\x09-\x0D]+"
 NOT_SPACES = r"[^\x20\x09-\x0D]+"
@@ -34,3 +34,13 @@ def pinned(df: DataFrame) -> DataFrame:
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The frame, written once as Parquet in the shared work folder.
+
+    For many or long rows, which take far less room there than as a checkpoint.
+    """
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
