@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--checkpoint", default=None, help="checkpoint folder (default: inside the sink)")
         p.add_argument("--once", action="store_true", help="process what has landed, then stop")
         p.add_argument("--interval", default="1 minute", help="micro-batch interval when running continuously")
+        p.add_argument("--files-per-batch", type=int, help="most new files that one micro-batch reads")
         for option in extra:
             p.add_argument(f"--{option}", required=True)
     p = sub.add_parser("stream-projection", help="append the seven-field row of each arriving valid journey")
@@ -76,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", required=True, help="checkpoint folder")
     p.add_argument("--once", action="store_true", help="process what has landed, then stop")
     p.add_argument("--interval", default="1 minute", help="micro-batch interval when running continuously")
+    p.add_argument("--files-per-batch", type=int, help="most new files that one micro-batch reads")
 
     for name, help_text in (
         ("stream-departures", "departures per start station and hour, written as windows close"),
@@ -84,12 +86,13 @@ def _parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name, help=help_text)
         p.add_argument("--source", required=True, help="folder or glob where journey files land")
         p.add_argument("--format", default="text", choices=("text", "parquet"))
-        p.add_argument("--output", required=True, help="Parquet folder of closed windows")
+        p.add_argument("--output", required=True, help="Parquet folder of closed windows; journeys dated after their arrival go to OUTPUT-future")
         p.add_argument("--checkpoint", required=True, help="checkpoint folder")
         p.add_argument("--window", default="1 hour")
         p.add_argument("--lateness", default="30 days", help="how long a window waits for late journeys")
         p.add_argument("--once", action="store_true", help="process what has landed, then stop")
         p.add_argument("--interval", default="1 minute", help="micro-batch interval when running continuously")
+        p.add_argument("--files-per-batch", type=int, help="most new files that one micro-batch reads")
     return parser
 
 
@@ -123,14 +126,17 @@ def run(spark: SparkSession, argv: Sequence[str]) -> dict:
             return {"job": args.job, "stations": table.count()}
         journeys, rejects = incremental.load_extract_files(lines, manifest, args.store, args.period, args.max_batches)
         return {"job": args.job, "journeys": journeys.count(), "rejects": rejects.count()}
-    stream = streaming.line_stream(spark, args.source, fmt=args.format)
+    stream = streaming.line_stream(spark, args.source, fmt=args.format, max_files_per_trigger=args.files_per_batch)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
     if args.job == "stream-projection":
         streaming.start_journey_projection(stream, args.output, args.checkpoint, trigger).awaitTermination()
         return {"job": args.job, "journeys": spark.read.parquet(args.output).count()}
     if args.job in ("stream-departures", "stream-flow"):
         start = streaming.start_windowed_departures if args.job == "stream-departures" else streaming.start_station_flow
+        apart = args.output.rstrip("/") + "-future", args.checkpoint.rstrip("/") + "-future"
+        future = streaming.start_future_journeys(stream, *apart, trigger)
         start(stream, args.output, args.checkpoint, args.window, args.lateness, trigger).awaitTermination()
+        future.awaitTermination()
         return {"job": args.job, "windows": spark.read.parquet(args.output).count()}
     if args.job == "stream-counts":
         query = streaming.start_audited_counts(stream, args.sink, args.checkpoint, trigger)

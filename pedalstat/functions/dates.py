@@ -81,3 +81,18 @@ def timestamp_text(ts: Column) -> Column:
         F.hour(ts),
         F.minute(ts),
     )
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one wall-clock time to another, as BIGINT.
+
+    Interval arithmetic keeps it free of the session time zone, whose skipped and
+    repeated hours ``timestamp_diff`` would count.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(24,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def minutes_between(start: Column, end: Column) -> Column:
+    """Whole minutes from one wall-clock time to another, signed, as BIGINT."""
+    return F.call_function("div", micros_between(start, end), F.lit(60_000_000))

@@ -173,15 +173,6 @@ def invalid_lines(typed: DataFrame) -> DataFrame:
     return typed.where(~F.col("is_valid"))
 
 
-def split_invalid(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Route typed lines to (valid journeys, rejected lines as their original ``value``).
-
-    Both outputs read the same typed frame; persist it first when both are
-    written, so the lines are parsed once.
-    """
-    return valid_journeys(typed), invalid_lines(typed).select("value")
-
-
 def ingest_counters(typed: DataFrame) -> DataFrame:
     """One row of data-quality counters over typed (header-filtered) lines.
 

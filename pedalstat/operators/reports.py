@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalstat.functions.dates import micros_between, minutes_between
 from pedalstat.operators.aggregates import count_by, route_counts
 from pedalstat.operators.ingest import DROPPED, REJECTED, VALID
 from pedalstat.operators.render import double_text, station_line
@@ -106,17 +107,16 @@ def unmatched_start_stations(journeys: DataFrame, lookup: StationLookup) -> Data
     """Start station ids of valid journeys that the station file lacks.
 
     Gives the journeys the report silently loses and the distinct start names
-    seen with each id, sorted by code point. Names are deduplicated per
-    (id, name) before they are gathered, so a hot id contributes one row per
-    distinct name.
+    seen with each id, sorted by code point. Known stations go before any name
+    is gathered, and names are deduplicated per (id, name), so a hot id
+    contributes one row per distinct name.
     """
     per_name = count_by(journeys, F.col("start_station_id").alias("station_id"), F.col("start_station_name"))
-    per_station = per_name.groupBy("station_id").agg(
+    known = lookup.join_side().select("station_id")
+    return per_name.join(known, "station_id", "left_anti").groupBy("station_id").agg(
         F.sum("journeys").alias("journeys"),
         F.array_sort(F.collect_list("start_station_name")).alias("start_names"),
     )
-    known = lookup.join_side().select("station_id")
-    return per_station.join(known, "station_id", "left_anti")
 
 
 def stations_without_departures(journeys: DataFrame, lookup: StationLookup) -> DataFrame:
@@ -193,11 +193,12 @@ def repeated_rentals(journeys: DataFrame) -> DataFrame:
     """Rental ids carried by two or more valid journeys.
 
     ``distinct_lines`` 1 means exact repeats of one line; more means
-    conflicting records under one id.
+    conflicting records under one id. Lines are compared by their 128-bit
+    digests, so no line text is shuffled.
     """
     grouped = journeys.groupBy("rental_id").agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct("value").alias("distinct_lines"),
+        F.count_distinct(F.unhex(F.md5("value"))).alias("distinct_lines"),
         F.min("line_id").alias("first_line_id"),
     )
     return grouped.where(F.col("occurrences") >= 2)
@@ -216,7 +217,7 @@ def suspect_journeys(journeys: DataFrame) -> DataFrame:
         "start_ts",
         "end_ts",
         "duration",
-        F.timestamp_diff("MINUTE", F.col("start_ts"), F.col("end_ts")).cast("bigint").alias("minutes"),
+        minutes_between(F.col("start_ts"), F.col("end_ts")).alias("minutes"),
     )
 
 
@@ -228,8 +229,9 @@ def arrival_lateness(journeys: DataFrame) -> DataFrame:
     The running share is taken over the per-day counts, one row per distinct
     day value.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.col("end_ts"), F.col("received_at"))
-    days = F.floor(micros / F.lit(DAY_MICROS)).cast("int")
+    micros = micros_between(F.col("end_ts"), F.col("received_at"))
+    whole = micros - F.pmod(micros, F.lit(DAY_MICROS))
+    days = F.call_function("div", whole, F.lit(DAY_MICROS)).cast("int")
     profile = count_by(journeys, days.alias("lateness_days"))
     running = Window.orderBy("lateness_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     share = F.sum("journeys").over(running) / F.sum("journeys").over(Window.partitionBy())
@@ -243,7 +245,7 @@ def duration_mismatches(journeys: DataFrame) -> DataFrame:
     minute either side of the clock difference; anything further off points
     to a clock or export error. ``gap_seconds`` is duration minus clock time.
     """
-    minutes = F.timestamp_diff("MINUTE", F.col("start_ts"), F.col("end_ts"))
+    minutes = minutes_between(F.col("start_ts"), F.col("end_ts"))
     gap = F.col("duration").cast("bigint") - minutes * 60
     with_gap = journeys.select(
         "line_id",
@@ -251,7 +253,7 @@ def duration_mismatches(journeys: DataFrame) -> DataFrame:
         "start_ts",
         "end_ts",
         "duration",
-        minutes.cast("bigint").alias("minutes"),
+        minutes.alias("minutes"),
         gap.alias("gap_seconds"),
     )
     return with_gap.where(F.abs(F.col("gap_seconds")) >= 60)

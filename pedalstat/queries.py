@@ -11,7 +11,6 @@ and fail on a bad or repeated station line.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,10 +139,12 @@ def journey_copy(spark: SparkSession, folder: str) -> DataFrame:
 def journey_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Write the seven-field line of each valid journey; return the projected rows.
 
-    The rows are persisted before the write and returned from that cache, so
-    the lines are parsed once; the caller may unpersist the result.
+    The rows are stored as Parquet first, and the text is written from there, so
+    the lines are parsed once and nothing stays cached.
     """
-    projected = jobs.projected_journeys(tables.journey_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = new_work_folder(spark, "journey_projection_rows")
+    jobs.projected_journeys(tables.journey_lines(spark, folder)).write.parquet(rows)
+    projected = spark.read.parquet(rows)
     jobs.write_projection(projected, new_work_folder(spark, "journey_projection"))
     return projected
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def spread(lines: DataFrame) -> DataFrame:
     try:
         cores = lines.sparkSession.sparkContext.defaultParallelism
         partitions = lines.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without direct access to the engine (Spark Connect) cannot
         # see the scan's partitions; the input is then used as it is.
         return lines

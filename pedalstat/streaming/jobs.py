@@ -21,20 +21,22 @@ The stored tables are read back with the ``committed_*`` functions.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pedalstat.functions.dates import micros_between
 from pedalstat.operators.ingest import ingest, valid_journeys
 from pedalstat.operators.render import count_line
 from pedalstat.operators.reports import report_from_counts
 from pedalstat.operators.stations import StationLookup, load_station_lookup
 from pedalstat.plans.jobs import projected_journeys
-from pedalstat.session import new_work_folder
+from pedalstat.session import new_work_folder, path_exists
 from pedalstat.sources import tables
 from pedalstat.sources.committed import CommitLog, new_attempt_id
 from pedalstat.sources.lines import spread
@@ -104,15 +106,6 @@ class AuditedCountSink:
     def _log(self, spark: SparkSession) -> CommitLog:
         return CommitLog(spark, self.root, BATCH_LOG_SCHEMA)
 
-    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        """Whether this batch (or a later one) is already committed.
-
-        Spark runs batch ids in increasing order and replays only the last
-        uncommitted one, so the latest commit row settles it.
-        """
-        latest = _latest(spark, self.root)
-        return latest is not None and latest["batch_id"] >= batch_id
-
     def stage(self, batch: DataFrame, latest: dict | None = None) -> dict[str, str]:
         """Write one batch's rejects and merged snapshots; nothing is visible yet.
 
@@ -230,6 +223,24 @@ def _checkpoint(root: str, checkpoint: str | None) -> str:
     return checkpoint or f"{root.rstrip('/')}/_checkpoint"
 
 
+def _start_into(writer: DataStreamWriter, spark: SparkSession, root: str, checkpoint: str) -> StreamingQuery:
+    """Start a stream into its own sink, and refuse the sink of another stream.
+
+    Batches are numbered by checkpoint, so a new checkpoint's first batches would be
+    taken for committed ones. The sink keeps the id that Spark stores in the checkpoint.
+    """
+    owner, metadata = f"{root.rstrip('/')}/_stream", f"{checkpoint.rstrip('/')}/metadata"
+    known = spark.read.text(owner).first() if path_exists(spark, f"{owner}/_SUCCESS") else None
+    if known is not None:
+        line = spark.read.text(metadata).first() if path_exists(spark, metadata) else None
+        if line is None or json.loads(line.value)["id"] != known.value:
+            raise ValueError(f"{root} belongs to a stream with another checkpoint than {checkpoint}")
+    query = writer.option("checkpointLocation", checkpoint).start()
+    if known is None:
+        spark.createDataFrame([(str(query.id),)], "value string").coalesce(1).write.mode("overwrite").text(owner)
+    return query
+
+
 def start_audited_counts(
     lines: DataFrame,
     root: str,
@@ -238,14 +249,12 @@ def start_audited_counts(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start the audited start-station count over a line stream."""
-    writer = lines.writeStream.foreachBatch(AuditedCountSink(root)).option(
-        "checkpointLocation", _checkpoint(root, checkpoint)
-    )
+    writer = lines.writeStream.foreachBatch(AuditedCountSink(root))
     if trigger:
         writer = writer.trigger(**trigger)
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    return _start_into(writer, lines.sparkSession, root, _checkpoint(root, checkpoint))
 
 
 def start_station_report(
@@ -257,12 +266,10 @@ def start_station_report(
 ) -> StreamingQuery:
     """Start the station report over a line stream; the station file is checked before the stream starts."""
     lookup = stations if isinstance(stations, StationLookup) else load_station_lookup(stations)
-    writer = lines.writeStream.foreachBatch(AuditedCountSink(root, lookup)).option(
-        "checkpointLocation", _checkpoint(root, checkpoint)
-    )
+    writer = lines.writeStream.foreachBatch(AuditedCountSink(root, lookup))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return _start_into(writer, lines.sparkSession, root, _checkpoint(root, checkpoint))
 
 
 def start_journey_projection(
@@ -287,7 +294,7 @@ def wall_clock_instant(ts):
     Event-time watermarks need TIMESTAMP; reading the wall clock as UTC keeps
     windows free of any session zone and daylight saving.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts))
+    return F.timestamp_micros(micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts))
 
 
 def instant_wall_clock(ts):
@@ -295,14 +302,51 @@ def instant_wall_clock(ts):
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(EPOCH).cast("timestamp_ntz"))
 
 
+def arrived_at(lines: DataFrame) -> Column:
+    """When each line arrived: its ``received_at``, or else the time of its micro-batch."""
+    now = F.localtimestamp()
+    return F.coalesce(F.col("received_at"), now) if "received_at" in lines.columns else now
+
+
+def future_journeys(lines: DataFrame) -> DataFrame:
+    """Valid journeys with a start or end after their own line arrived.
+
+    Such times are mistyped. The windowed streams leave those events out, because one
+    far in the future would close every window before it.
+    """
+    journeys = valid_journeys(ingest(lines))
+    latest = F.greatest("start_ts", "end_ts")
+    return journeys.where(latest > arrived_at(journeys)).select(
+        "value", "rental_id", "start_ts", "start_station_id", "end_ts", "end_station_id"
+    )
+
+
+def start_future_journeys(
+    lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Write journeys dated after their line arrived to a Parquet sink."""
+    writer = (
+        future_journeys(lines)
+        .writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def windowed_departures(lines: DataFrame, window: str = "1 hour", lateness: str = "30 days") -> DataFrame:
     """Departures per start station and event-time window, closed after ``lateness``.
 
     Journeys whose start falls behind the watermark (the latest start seen
     minus ``lateness``) when they arrive are too late for their window, which
-    has already been emitted.
+    has already been emitted. Starts after the line's arrival are left to
+    :func:`future_journeys`.
     """
-    journeys = valid_journeys(ingest(lines)).select(
+    journeys = valid_journeys(ingest(lines))
+    journeys = journeys.where(F.col("start_ts") <= arrived_at(journeys)).select(
         "start_station_id", wall_clock_instant(F.col("start_ts")).alias("event_time")
     )
     counts = (
@@ -346,27 +390,32 @@ def windowed_station_flow(lines: DataFrame, window: str = "1 hour", lateness: st
     and an arrival at its end time at its end station; both kinds of event go
     through one windowed aggregation with a watermark, and a window is emitted
     once the watermark (latest event time seen minus ``lateness``) passes its
-    end. Events behind the watermark when they arrive are dropped.
+    end. Events behind the watermark when they arrive are dropped, and those
+    after their line's arrival are left to :func:`future_journeys`.
     """
     journeys = valid_journeys(ingest(lines))
     events = journeys.select(
+        arrived_at(journeys).alias("arrived"),
         F.inline(
             F.array(
                 F.struct(
                     F.col("start_station_id").alias("station_id"),
-                    wall_clock_instant(F.col("start_ts")).alias("event_time"),
+                    F.col("start_ts").alias("ts"),
                     F.lit(1).alias("departure"),
                     F.lit(0).alias("arrival"),
                 ),
                 F.struct(
                     F.col("end_station_id").alias("station_id"),
-                    wall_clock_instant(F.col("end_ts")).alias("event_time"),
+                    F.col("end_ts").alias("ts"),
                     F.lit(0).alias("departure"),
                     F.lit(1).alias("arrival"),
                 ),
             )
         )
     )
+    events = events.where("ts <= arrived").select(
+        "station_id", wall_clock_instant(F.col("ts")).alias("event_time"), "departure", "arrival"
+    )
     flows = (
         events.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", window), "station_id")

@@ -83,7 +83,6 @@ def test_cut_off_first_commit_is_ignored(spark, odd, scratch):
     live = scratch / "live"
     (live / "_commits" / "_temporary" / "0").mkdir(parents=True)
     sink = streaming.AuditedCountSink(str(live))
-    assert not sink.is_committed(spark, 0)
     sink(lines, 0)
     assert rows(streaming.committed_counts(spark, str(live))) == rows(Q.start_station_counts(spark, odd))
 
@@ -301,3 +300,39 @@ def test_run_loads_and_commits_one_frozen_file_list(spark, odd, scratch, monkeyp
     committed = {r.file_name for r in log.read().collect()}
     first_two = {r.file_name for r in manifest.orderBy("delivered_at", "file_name").limit(2).collect()}
     assert committed == first_two
+
+
+def test_a_start_far_in_the_future_closes_no_window(spark, scratch):
+    # Made-up journeys; the first one's year is mistyped.
+    landing, out, ck = scratch / "landing", str(scratch / "win"), str(scratch / "win_ck")
+    deliveries = [
+        [_journey_row(1, "05/03/2205 10:05", "05/03/2205 10:09", 1)],
+        [_journey_row(2, "05/03/2025 10:20", "05/03/2025 10:29", 1)],
+        [_journey_row(3, "05/03/2025 14:20", "05/03/2025 14:29", 1)],
+    ]
+    for n, rows_of_file in enumerate(deliveries):
+        spark.createDataFrame(rows_of_file, tables.JOURNEY_LINES_SCHEMA).coalesce(1).write.parquet(str(landing / str(n)))
+        for start, where in ((streaming.start_windowed_departures, ""), (streaming.start_station_flow, "_flow")):
+            stream = streaming.line_stream(spark, str(landing / "*"))
+            start(stream, out + where, ck + where, lateness="1 hour", trigger={"availableNow": True}).awaitTermination()
+        stream = streaming.line_stream(spark, str(landing / "*"))
+        streaming.start_future_journeys(stream, out + "_f", ck + "_f", {"availableNow": True}).awaitTermination()
+    assert [(r.window_start.hour, r.departures) for r in spark.read.parquet(out).collect()] == [(10, 1)]
+    assert [r.window_start.hour for r in spark.read.parquet(out + "_flow").collect()] == [10]
+    assert [r.start_ts.year for r in spark.read.parquet(out + "_f").collect()] == [2205]
+
+
+def test_a_sink_refuses_another_checkpoint(spark, scratch):
+    landing, sink = scratch / "landing", str(scratch / "sink")
+
+    def deliver_and_run(name, checkpoint):
+        row = _journey_row(1, "05/03/2025 10:20", "05/03/2025 10:29", 1)
+        spark.createDataFrame([row], tables.JOURNEY_LINES_SCHEMA).coalesce(1).write.parquet(str(landing / name))
+        stream = streaming.line_stream(spark, str(landing / "*"))
+        streaming.start_audited_counts(stream, sink, str(scratch / checkpoint), {"availableNow": True}).awaitTermination()
+
+    deliver_and_run("a", "first")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        deliver_and_run("b", "second")
+    deliver_and_run("c", "first")
+    assert [r.journeys for r in streaming.committed_counts(spark, sink).collect()] == [3]
