@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.operators import aggregates, reports
+from pedalstat.operators import aggregates, fleet, reports
 from pedalstat.operators.ingest import (
     classify_lines,
     drop_headers,
@@ -294,3 +294,34 @@ def journey_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_station_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Net flow per station and hour, with the running balance over each day."""
     return reports.hourly_station_balance(_valid(spark, folder))
+
+
+# Fleet, stations and deliveries over time
+
+
+def deduplicated_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per rental, written as a Parquet table."""
+    path = new_work_folder(spark, "deduplicated_journeys")
+    fleet.deduplicated_journeys(_valid(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def bike_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Journeys per station and day of bikes that a van must have brought there."""
+    return fleet.bike_relocations(_valid(spark, folder))
+
+
+def station_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Names in journeys that differ from the station file's name of the same station."""
+    lookup = _lookup(spark, folder)
+    return fleet.station_name_conflicts(_valid(spark, folder), lookup)
+
+
+def delivery_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and journeys per depot and day, to find missing or doubled deliveries."""
+    return fleet.delivery_coverage(_valid(spark, folder), tables.extract_files(spark, folder))
+
+
+def station_quiet_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks or more in which a station that was in use saw no bike."""
+    return fleet.station_quiet_spells(_valid(spark, folder), tables.extract_files(spark, folder))
