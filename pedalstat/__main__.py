@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--manifest", required=True, help="Parquet table of delivered extract files")
         p.add_argument("--store", required=True, help="folder holding the stored table and its commit log")
         p.add_argument("--period", default="day", help="delivery period that forms one batch")
-        p.add_argument("--max-batches", type=int, default=None, help="apply at most this many periods now")
+        p.add_argument("--periods-per-commit", type=int, default=None, help="commit after so many periods (default: once)")
 
     for name, help_text, extra in (
         ("stream-counts", "audited start-station counts over arriving journey files", ()),
@@ -122,9 +122,9 @@ def run(spark: SparkSession, argv: Sequence[str]) -> dict:
         lines = spark.read.parquet(args.lines)
         manifest = spark.read.parquet(args.manifest)
         if args.job == "update-counts":
-            table = incremental.update_start_station_counts(lines, manifest, args.store, args.period, args.max_batches)
+            table = incremental.update_start_station_counts(lines, manifest, args.store, args.period, args.periods_per_commit)
             return {"job": args.job, "stations": table.count()}
-        journeys, rejects = incremental.load_extract_files(lines, manifest, args.store, args.period, args.max_batches)
+        journeys, rejects = incremental.load_extract_files(lines, manifest, args.store, args.period, args.periods_per_commit)
         return {"job": args.job, "journeys": journeys.count(), "rejects": rejects.count()}
     stream = streaming.line_stream(spark, args.source, fmt=args.format, max_files_per_trigger=args.files_per_batch)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}

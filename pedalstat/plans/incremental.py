@@ -13,18 +13,21 @@ batches by delivery period (a day by default). A run:
 
 1. finds the pending files: those in the manifest and not yet in the commit
    log (lines of files missing from the manifest are never loaded);
-2. reads the journey lines of all pending files in one pass and writes the
+2. reads the journey lines of the pending files in one pass and writes the
    result to a fresh folder (a new count snapshot, or a new attempt of the
    journey and reject tables);
-3. commits: one small append to the log records every file of the run and
-   names the new data.
+3. commits: one small append to the log records every file read and names the
+   new data.
 
 A stop before the commit leaves the new folder unreferenced and commits
 nothing, so the next run starts again from the first uncommitted file; readers
 only ever see committed data, so no file is lost, partly loaded or applied
-twice. The journey lines are scanned once per run. ``max_batches`` bounds how
-many delivery periods one run takes on, so a large backlog can be worked off in
-several smaller commits.
+twice. A run always applies every pending file. With ``periods_per_commit`` it
+repeats the steps for so many delivery periods at a time, so a stop during a
+large backlog loses little work.
+
+The names of up to ``MAX_PUSHED_FILES`` pending files are pushed into the scan, so
+a line table partitioned or sorted by file name is read only where they lie.
 
 A store has one writer at a time: two runs started together against the same
 store would both find the same pending files. Schedule the runs (one per
@@ -34,6 +37,7 @@ delivery period, say) rather than starting them concurrently.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +52,9 @@ from pedalstat.sources.committed import CommitLog, new_attempt_id
 # A batch of files with at most this many names is broadcast to the line scan.
 MAX_BROADCAST_FILES = 200_000
 
+# So many pending files or fewer also become a filter that the scan can use.
+MAX_PUSHED_FILES = 1_000
+
 EPOCH = "1970-01-01 00:00:00"
 
 
@@ -66,8 +73,10 @@ class Pending:
     count: int
 
 
-def find_pending(log: CommitLog, manifest: DataFrame, period: str, max_batches: int | None) -> Pending:
-    """Manifest files not yet committed, and the ordered batch keys to apply now.
+def find_pending(log: CommitLog, manifest: DataFrame, period: str, periods: int | None) -> Pending:
+    """Manifest files not yet committed, and the ordered batch keys to apply next.
+
+    These are the first ``periods`` delivery periods, or all of them.
 
     Only the distinct batch keys and file counts reach the driver; the file
     names stay distributed, written once under the store so that the run
@@ -78,8 +87,8 @@ def find_pending(log: CommitLog, manifest: DataFrame, period: str, max_batches:
     if committed is not None:
         files = files.join(committed.select("file_name"), "file_name", "left_anti")
     per_batch = files.groupBy("batch").agg(F.count(F.lit(1)).alias("n")).orderBy("batch").collect()
-    if max_batches is not None:
-        per_batch = per_batch[:max_batches]
+    if periods is not None:
+        per_batch = per_batch[:periods]
     keys = [int(r["batch"]) for r in per_batch]
     if not keys:
         return Pending(files.limit(0), keys, 0)
@@ -94,11 +103,23 @@ def find_pending(log: CommitLog, manifest: DataFrame, period: str, max_batches:
 def _pending_lines(lines: DataFrame, pending: Pending) -> DataFrame:
     """The journey lines of the pending files, tagged with their file's batch and delivery time."""
     files = pending.files.select("file_name", "batch", "delivered_at")
+    if pending.count <= MAX_PUSHED_FILES:
+        lines = lines.where(F.col("file_name").isin([r["file_name"] for r in files.select("file_name").collect()]))
     if pending.count <= MAX_BROADCAST_FILES:
         files = F.broadcast(files)
     return lines.join(files, "file_name", "inner")
 
 
+def _pending_groups(log: CommitLog, manifest: DataFrame, period: str, periods: int | None) -> Iterator[Pending]:
+    """Groups of pending files until none is left; each must be committed before the next is taken."""
+    if periods is not None and periods < 1:
+        raise ValueError("a commit must take at least one delivery period")
+    while (pending := find_pending(log, manifest, period, periods)).batches:
+        yield pending
+        if periods is None:
+            return
+
+
 def _log_schema(extra: str) -> T.StructType:
     """Commit rows: one per applied file, naming what the commit made visible."""
     return T.StructType(
@@ -156,20 +177,19 @@ def update_start_station_counts(
     manifest: DataFrame,
     store: str,
     period: str = "day",
-    max_batches: int | None = None,
+    periods_per_commit: int | None = None,
 ) -> DataFrame:
     """Merge the valid journeys of every pending file into the stored counts.
 
     ``store`` is the folder holding the table and its commit log. Returns the
     stored table after this run: ``station_id, journeys, last_file``, where
     ``last_file`` is the latest applied file (by delivery time, then name)
-    holding a valid journey from the station. ``max_batches`` caps the batches
-    applied in this run; the rest wait for the next run.
+    holding a valid journey from the station. Files are committed
+    ``periods_per_commit`` delivery periods at a time, or all at once.
     """
     spark = lines.sparkSession
     log = CommitLog(spark, store, COUNT_LOG_SCHEMA)
-    pending = find_pending(log, manifest, period, max_batches)
-    if pending.batches:
+    for pending in _pending_groups(log, manifest, period, periods_per_commit):
         tagged = ingest(_pending_lines(lines, pending)).where(F.col("is_valid"))
         found = tagged.groupBy(F.col("start_station_id").alias("station_id")).agg(
             F.count(F.lit(1)).alias("journeys"),
@@ -234,19 +254,18 @@ def load_extract_files(
     manifest: DataFrame,
     store: str,
     period: str = "day",
-    max_batches: int | None = None,
+    periods_per_commit: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Append each pending file's valid journeys and rejected lines, once per file.
 
     Returns (journeys, rejects) as committed after this run: journeys carry
     ``line_id, file_name`` and the nine typed columns; rejects carry
-    ``line_id, file_name, line``. One write produces both tables for all
-    pending files, partitioned by kind.
+    ``line_id, file_name, line``. One write produces both tables for all files
+    of a commit, partitioned by kind.
     """
     spark = lines.sparkSession
     log = CommitLog(spark, store, FILE_LOG_SCHEMA)
-    pending = find_pending(log, manifest, period, max_batches)
-    if pending.batches:
+    for pending in _pending_groups(log, manifest, period, periods_per_commit):
         typed = ingest(_pending_lines(lines, pending))
         kind = F.when(F.col("is_valid"), F.lit(JOURNEY_KIND)).otherwise(F.lit(REJECT_KIND))
         rows = typed.select(

@@ -47,10 +47,10 @@ def test_incremental_jobs_from_the_command_line(spark, data_dir, scratch):
     folder = data_dir / "odd"
     lines, manifest = str(folder / "journey_lines.parquet"), str(folder / "extract_files.parquet")
     store = str(scratch / "store")
-    first = run(spark, ["update-counts", "--lines", lines, "--manifest", manifest, "--store", store, "--max-batches", "2"])
+    first = run(spark, ["update-counts", "--lines", lines, "--manifest", manifest, "--store", store, "--periods-per-commit", "2"])
     final = run(spark, ["update-counts", "--lines", lines, "--manifest", manifest, "--store", store])
     again = run(spark, ["update-counts", "--lines", lines, "--manifest", manifest, "--store", store])
-    assert 0 < first["stations"] <= final["stations"] == again["stations"]
+    assert 0 < first["stations"] == final["stations"] == again["stations"]
     loaded = run(spark, ["load-files", "--lines", lines, "--manifest", manifest, "--store", str(scratch / "files")])
     assert loaded["journeys"] > 0 and loaded["rejects"] > 0
 

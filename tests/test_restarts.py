@@ -38,6 +38,11 @@ def fail_on_commit(monkeypatch, n: int):
     monkeypatch.setattr(CommitLog, "append", append)
 
 
+def delivered(manifest, n: int):
+    """The manifest as it was when its first n files had arrived."""
+    return manifest.orderBy("delivered_at", "file_name").limit(n)
+
+
 def rows(df, *cols) -> Counter:
     return Counter(tuple(r) for r in (df.select(*cols) if cols else df).collect())
 
@@ -50,9 +55,9 @@ def odd(data_dir):
 def test_incremental_counts_survive_stop_and_rerun(spark, odd, scratch, monkeypatch):
     lines, manifest = tables.journey_lines(spark, odd), tables.extract_files(spark, odd)
     store = str(scratch / "store")
-    first = incremental.update_start_station_counts(lines, manifest, store, max_batches=2)
+    first = incremental.update_start_station_counts(lines, delivered(manifest, 2), store)
     assert rows(CommitLog(spark, store, incremental.COUNT_LOG_SCHEMA).read(), "file_name").total() == 2
-    incremental.update_start_station_counts(lines, manifest, store, max_batches=1)
+    incremental.update_start_station_counts(lines, delivered(manifest, 3), store)
     assert rows(CommitLog(spark, store, incremental.COUNT_LOG_SCHEMA).read(), "file_name").total() == 3
     fail_on_commit(monkeypatch, 1)
     with pytest.raises(Stop):
@@ -110,8 +115,8 @@ def test_unlisted_files_are_ignored(spark, odd, scratch):
 def test_file_ingest_survives_stop_and_rerun(spark, odd, scratch, monkeypatch):
     lines, manifest = tables.journey_lines(spark, odd), tables.extract_files(spark, odd)
     store = str(scratch / "store")
-    incremental.load_extract_files(lines, manifest, store, max_batches=1)
-    incremental.load_extract_files(lines, manifest, store, max_batches=2)
+    incremental.load_extract_files(lines, delivered(manifest, 1), store)
+    incremental.load_extract_files(lines, delivered(manifest, 3), store)
     fail_on_commit(monkeypatch, 1)
     with pytest.raises(Stop):
         incremental.load_extract_files(lines, manifest, store)
@@ -270,12 +275,12 @@ def test_files_without_lines_load_cleanly(spark, odd, scratch):
     )
     listed = manifest.unionByName(empty)
     store = str(scratch / "store")
-    journeys, rejects = incremental.load_extract_files(lines, listed, store, max_batches=1)
+    journeys, rejects = incremental.load_extract_files(lines, delivered(listed, 1), store)
     assert journeys.count() == 0 and rejects.count() == 0
     journeys, rejects = incremental.load_extract_files(lines, listed, store)
     typed = Q.journey_typing(spark, odd)
     assert rows(journeys.drop("file_name")) == rows(typed.where("is_valid").drop("is_valid"))
-    counts = incremental.update_start_station_counts(lines, listed, str(scratch / "counts"), max_batches=1)
+    counts = incremental.update_start_station_counts(lines, delivered(listed, 1), str(scratch / "counts"))
     assert counts.count() == 0
 
 
@@ -296,7 +301,7 @@ def test_run_loads_and_commits_one_frozen_file_list(spark, odd, scratch, monkeyp
     frozen = list((store / "pending").iterdir())
     assert len(frozen) == 1
     assert pending.files.count() == spark.read.parquet(str(frozen[0])).count() == 2
-    incremental.load_extract_files(lines, manifest, str(store), max_batches=2)
+    incremental.load_extract_files(lines, delivered(manifest, 2), str(store))
     committed = {r.file_name for r in log.read().collect()}
     first_two = {r.file_name for r in manifest.orderBy("delivered_at", "file_name").limit(2).collect()}
     assert committed == first_two
@@ -336,3 +341,34 @@ def test_a_sink_refuses_another_checkpoint(spark, scratch):
         deliver_and_run("b", "second")
     deliver_and_run("c", "first")
     assert [r.journeys for r in streaming.committed_counts(spark, sink).collect()] == [3]
+
+
+def test_a_backlog_in_several_commits_is_complete_and_resumes(spark, odd, scratch, monkeypatch):
+    lines, manifest = tables.journey_lines(spark, odd), tables.extract_files(spark, odd)
+    store = str(scratch / "store")
+    log = CommitLog(spark, store, incremental.COUNT_LOG_SCHEMA)
+    fail_on_commit(monkeypatch, 2)
+    with pytest.raises(Stop):
+        incremental.update_start_station_counts(lines, manifest, store, periods_per_commit=2)
+    monkeypatch.undo()
+    assert log.read().count() == 2
+    counts = incremental.update_start_station_counts(lines, manifest, store, periods_per_commit=2)
+    assert rows(counts, "station_id", "journeys") == rows(Q.start_station_counts(spark, odd), "station_id", "journeys")
+    assert log.read().select("seq").distinct().count() == 3
+    with pytest.raises(ValueError, match="at least one"):
+        incremental.update_start_station_counts(lines, manifest, store, periods_per_commit=0)
+
+
+def test_only_pending_files_are_scanned(spark, odd, scratch, capsys):
+    # Lines partitioned by file: the filter on pending names picks the folders to read.
+    by_file = str(scratch / "lines")
+    tables.journey_lines(spark, odd).write.partitionBy("file_name").parquet(by_file)
+    manifest = tables.extract_files(spark, odd)
+    pending = incremental.find_pending(
+        CommitLog(spark, str(scratch / "store"), incremental.FILE_LOG_SCHEMA), manifest, "day", 1
+    )
+    incremental._pending_lines(spark.read.parquet(by_file), pending).explain()
+    (name,) = (r.file_name for r in pending.files.collect())
+    scan = next(line for line in capsys.readouterr().out.splitlines() if "FileScan" in line)
+    assert "PartitionFilters: [isnotnull(file_name" in scan
+    assert name[:20] in scan
