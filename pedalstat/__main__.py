@@ -100,7 +100,7 @@ def run(spark: SparkSession, argv: Sequence[str]) -> dict:
     """Run one job described by command-line arguments; returns what it reports."""
     args = _parser().parse_args(list(argv))
     if args.job in ("copy", "typing", "projection", "count", "audited-count", "station-report"):
-        lines = read_lines(spark, args.source)
+        lines = read_lines(spark, args.source, parsed=args.job != "copy")
         if args.job == "copy":
             jobs.run_copy(lines, args.output, args.overwrite)
             return {"job": args.job, "output": args.output}

@@ -186,7 +186,7 @@ def run_station_report(
 
 def copy_job(spark: SparkSession, source: str | Sequence[str], output: str, overwrite: bool = False) -> None:
     """Copy every line of the journey extract files to a text folder."""
-    run_copy(read_lines(spark, source), output, overwrite)
+    run_copy(read_lines(spark, source, parsed=False), output, overwrite)
 
 
 def typing_job(spark: SparkSession, source: str | Sequence[str], output: str, overwrite: bool = False) -> None:

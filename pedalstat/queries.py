@@ -131,7 +131,7 @@ def journey_copy(spark: SparkSession, folder: str) -> DataFrame:
     text reader drops a byte-order mark that begins a file, and a copied line
     may begin with one.
     """
-    lines = tables.journey_lines(spark, folder)
+    lines = tables.read_table(spark, folder, tables.JOURNEY_LINES)
     jobs.run_copy(lines, new_work_folder(spark, "journey_copy"))
     return lines.select(F.col("value").alias("line"))
 

@@ -42,17 +42,18 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores) if partitions < cores else lines
 
 
-def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | Sequence[str], parsed: bool = True) -> DataFrame:
     """One ``value STRING`` row per physical line of the text files at ``path``.
 
     Accepts a file, a folder, a glob or a list of them; LF, CRLF and CR endings
     and ``.gz`` files are handled. Lines are kept verbatim: headers, blanks and
     junk included. A UTF-8 byte-order mark at the very start of a file is
     taken as file metadata, not as part of the first line (the line reader
-    drops it).
+    drops it). Lines that won't be ``parsed``, only copied, are not spread.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spread(spark.read.text(paths))
+    lines = spark.read.text(paths)
+    return spread(lines) if parsed else lines
 
 
 def refuse_existing(spark: SparkSession, *paths: str, overwrite: bool = False) -> None:

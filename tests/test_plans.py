@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import pytest
 
+from pedalstat import queries
 from pedalstat.functions.dates import LENIENT_DATE_PATTERN
 from pedalstat.operators.aggregates import start_station_counts
 from pedalstat.operators.ingest import ingest, valid_journeys
@@ -104,3 +105,7 @@ def test_pending_files_are_broadcast_to_the_line_scan(spark, folder, lines, tmp_
     assert pending.count <= incremental.MAX_BROADCAST_FILES
     hinted = incremental._pending_lines(lines, pending)._jdf.queryExecution().logical().toString()
     assert "broadcast" in hinted.lower()
+
+
+def test_copying_does_not_shuffle(spark, folder):
+    assert "Exchange" not in physical(queries.journey_copy(spark, folder))
