@@ -24,6 +24,7 @@ from pedalstat.plans import incremental, jobs
 from pedalstat.session import with_recommended_conf
 from pedalstat.sources.lines import read_lines
 from pedalstat.streaming import jobs as streaming
+from pedalstat.streaming import locations
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -59,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, help_text, extra in (
         ("stream-counts", "audited start-station counts over arriving journey files", ()),
         ("stream-report", "station report over arriving journey files", ("stations",)),
+        ("stream-locations", "the station where each bike was last left, over arriving journey files", ()),
     ):
         p = sub.add_parser(name, help=help_text)
         p.add_argument("--source", required=True, help="folder or glob where journey files land")
@@ -138,6 +140,9 @@ def run(spark: SparkSession, argv: Sequence[str]) -> dict:
         start(stream, args.output, args.checkpoint, args.window, args.lateness, trigger).awaitTermination()
         future.awaitTermination()
         return {"job": args.job, "windows": spark.read.parquet(args.output).count()}
+    if args.job == "stream-locations":
+        locations.start_bike_locations(stream, args.sink, args.checkpoint, trigger).awaitTermination()
+        return {"job": args.job, "future_journeys": locations.committed_future_journeys(spark, args.sink).count()}
     if args.job == "stream-counts":
         query = streaming.start_audited_counts(stream, args.sink, args.checkpoint, trigger)
     else:

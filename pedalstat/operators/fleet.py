@@ -7,6 +7,8 @@ placeholder bike id or a busy station never fills a single task with raw journey
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,3 +144,70 @@ def station_quiet_spells(journeys: DataFrame, manifest: DataFrame, min_days: int
     return spells.select("station_id", "first_day", "last_day", days.alias("days"), "is_open").where(
         F.col("days") >= min_days
     )
+
+
+def daily_fleet_peak(journeys: DataFrame) -> DataFrame:
+    """The most bikes in use at one moment of each day on which a journey starts.
+
+    A bike is in use from a journey's start until just before its end, once however many
+    journeys overlap. Per bike and start only the latest end matters, so a placeholder
+    bike id has at most one row per minute. Bikes taken on earlier days count from 00:00.
+    """
+    uses = journeys.groupBy("bike_id", "start_ts").agg(F.max("end_ts").alias("end_ts"))
+    before = Window.partitionBy("bike_id").orderBy("start_ts").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the time that the bike's earlier journeys leave uncovered is new.
+    new = uses.select("start_ts", "end_ts", F.greatest("start_ts", F.max("end_ts").over(before)).alias("new_from"))
+    is_new = F.col("end_ts") > F.col("new_from")
+    midnight = F.col("start_ts").cast("date").cast("timestamp_ntz")
+    steps = (
+        (midnight, F.lit(0), True),
+        (F.col("new_from"), F.when(is_new, 1).otherwise(0), False),
+        (F.col("end_ts"), F.when(is_new, -1).otherwise(0), False),
+    )
+    changes = new.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(at.alias("at"), change.alias("change"), F.lit(has_start).alias("has_start"))
+                    for at, change, has_start in steps
+                ]
+            )
+        )
+    )
+    moments = changes.groupBy("at").agg(F.sum("change").alias("change"), F.max("has_start").alias("has_start"))
+    moments = moments.withColumn("day", F.col("at").cast("date"))
+    # One row per day, so the running total over all days is a small window.
+    days = moments.groupBy("day").agg(F.sum("change").alias("change"), F.max("has_start").alias("has_start"))
+    carried = F.sum("change").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select("day", "has_start", F.coalesce(carried, F.lit(0)).alias("carried")).where("has_start")
+    so_far = F.sum("change").over(Window.partitionBy("day").orderBy("at"))
+    in_use = moments.select("day", "at", so_far.alias("gained")).join(days, "day")
+    peak = F.min(F.struct((-F.col("carried") - F.col("gained")).alias("negated"), "at"))
+    return in_use.groupBy("day").agg(peak.alias("peak")).select(
+        "day", (-F.col("peak.negated")).alias("peak_bikes"), F.col("peak.at").alias("peak_at")
+    )
+
+
+def departure_forecast(journeys: DataFrame, first_day: dt.date | None, days: int = 28, weeks: int = 8) -> DataFrame:
+    """Expected departures per station and day, for ``days`` days from ``first_day``.
+
+    A station gets its share of all departures of the last ``weeks`` weeks, times the mean
+    number of departures on that day of the week. Journeys from ``first_day`` on are left
+    out. A station without a departure in those weeks gets 0, and one without any before
+    ``first_day`` no row.
+    """
+    start = F.lit(first_day).cast("date")
+    day = F.col("start_ts").cast("date")
+    past = count_by(journeys.where(day < start), F.col("start_station_id").alias("station_id"), day.alias("day"))
+    recent = F.when(F.col("day") >= F.date_sub(start, 7 * weeks), F.col("journeys"))
+    shares = past.groupBy("station_id").agg(F.coalesce(F.sum(recent), F.lit(0)).alias("departures"))
+    per_day = past.groupBy("day").agg(F.sum(recent).alias("departures")).where("departures > 0")
+    weekdays = per_day.groupBy(F.weekday("day").alias("weekday")).agg(
+        F.avg("departures").alias("usual"), F.sum("departures").alias("departures")
+    )
+    weekdays = weekdays.select("weekday", (F.col("usual") / F.sum("departures").over(Window.partitionBy())).alias("usual"))
+    ahead = shares.select("station_id", "departures", F.explode(F.sequence(start, F.date_add(start, days - 1))).alias("day"))
+    # There are seven weekdays at most.
+    return ahead.withColumn("weekday", F.weekday("day")).join(F.broadcast(weekdays), "weekday", "left").select(
+        "station_id", "day", F.coalesce(F.col("departures") * F.col("usual"), F.lit(0.0)).alias("forecast")
+    )

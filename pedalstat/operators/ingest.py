@@ -89,8 +89,12 @@ def type_journeys(lines: DataFrame) -> DataFrame:
     pass through a second generator before validity is derived, so a filter on
     ``is_valid`` reads ready values instead of parsing again.
     """
-    keep = [F.col(c) for c in lines.columns]
-    split = with_fields(lines, "_fields")
+    return type_fields(with_fields(lines, "_fields"))
+
+
+def type_fields(split: DataFrame) -> DataFrame:
+    """Type and validate lines whose fields are in ``_fields``; see :func:`type_journeys`."""
+    keep = [F.col(c) for c in split.columns if c != "_fields"]
     fields = [F.get(F.col("_fields"), i) for i in range(len(JOURNEY_FIELDS))]
     read = split.select(
         *keep,

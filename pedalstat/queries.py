@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.operators import aggregates, fleet, reports
+from pedalstat.operators import aggregates, fleet, repair, reports
 from pedalstat.operators.ingest import (
+    JOURNEY_COLUMNS,
     classify_lines,
     drop_headers,
     ingest,
@@ -325,3 +326,28 @@ def delivery_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def station_quiet_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks or more in which a station that was in use saw no bike."""
     return fleet.station_quiet_spells(_valid(spark, folder), tables.extract_files(spark, folder))
+
+
+def daily_fleet_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """The most bikes in use at the same time on each day, and when."""
+    return fleet.daily_fleet_peak(_valid(spark, folder))
+
+
+def departure_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures to expect per station and day, for the last 28 days that the files cover."""
+    first_day = tables.extract_files(spark, folder).agg(F.date_sub(F.max("period_end"), 27)).first()[0]
+    return fleet.departure_forecast(_valid(spark, folder), first_day)
+
+
+def recovered_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Journeys of rejected lines that only needed repair, written as a Parquet table.
+
+    Lines that stay invalid go verbatim to a text folder beside it.
+    """
+    path = new_work_folder(spark, "recovered_journeys")
+    rejects = invalid_lines(ingest(tables.journey_lines(spark, folder))).select("line_id", "value")
+    repair.repaired_journeys(rejects).write.parquet(f"{path}/repaired")
+    repaired = spark.read.parquet(f"{path}/repaired")
+    valid_journeys(repaired).select("line_id", *JOURNEY_COLUMNS).write.parquet(f"{path}/journeys")
+    write_rejects(invalid_lines(repaired), f"{path}/rejects")
+    return spark.read.parquet(f"{path}/journeys")

@@ -4,7 +4,8 @@ Parquet folders have no transactions, so restartable jobs write their data to a
 fresh attempt folder first and then append small rows to a log folder saying
 which data is committed. Readers consult the log and ignore everything else,
 so a job stopped mid-way leaves nothing half-visible, and a rerun simply writes
-a new attempt. Nothing is ever deleted or overwritten.
+a new attempt. Nothing is overwritten, and only streams remove anything: snapshots
+that they wrote themselves and have replaced.
 
 The log is itself a Parquet folder of tiny part files; one Spark write appends
 one commit.
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalstat.session import path_exists
+from pedalstat.session import path_exists, remove_folder
 
 
 def new_attempt_id() -> str:
@@ -68,3 +69,42 @@ class CommitLog:
     def append(self, rows: DataFrame) -> None:
         """Commit ``rows`` (which must carry a ``seq`` column) in one small write."""
         rows.coalesce(1).write.mode("append").parquet(self.path)
+
+
+class BatchSink:
+    """A ``foreachBatch`` sink whose batches become visible by one commit row each.
+
+    The log is read once per run: a store has one writer, so the sink knows the latest
+    commit from then on. Of the snapshots written in this run, the newest
+    ``KEPT_SNAPSHOTS`` commits' stay, for readers still at work; older ones are removed.
+    """
+
+    KEPT_SNAPSHOTS = 10
+
+    def __init__(self, root: str, schema: T.StructType | str):
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._latest: dict | None = None
+        self._snapshots: list[list[str]] = []
+
+    def latest(self, spark: SparkSession) -> dict | None:
+        """The latest commit row, or None before the first commit."""
+        if self._latest is None:
+            self._latest = CommitLog(spark, self.root, self.schema).latest()
+        return self._latest
+
+    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether a batch is a replay of one that was committed."""
+        latest = self.latest(spark)
+        return latest is not None and latest["batch_id"] >= batch_id
+
+    def commit(self, spark: SparkSession, batch_id: int, staged: dict[str, str], snapshots: list[str]) -> None:
+        """Make a staged batch visible; its ``snapshots`` replace those of the batch before."""
+        latest = self.latest(spark)
+        row = {"batch_id": batch_id, "seq": latest["seq"] + 1 if latest else 0, **staged}
+        CommitLog(spark, self.root, self.schema).append(spark.createDataFrame([row], self.schema))
+        self._latest = row
+        self._snapshots.append(snapshots)
+        if len(self._snapshots) > self.KEPT_SNAPSHOTS:
+            for path in self._snapshots.pop(0):
+                remove_folder(spark, path)

@@ -38,7 +38,7 @@ from pedalstat.operators.stations import StationLookup, load_station_lookup
 from pedalstat.plans.jobs import projected_journeys
 from pedalstat.session import new_work_folder, path_exists
 from pedalstat.sources import tables
-from pedalstat.sources.committed import CommitLog, new_attempt_id
+from pedalstat.sources.committed import BatchSink, CommitLog, new_attempt_id
 from pedalstat.sources.lines import spread
 
 EPOCH = "1970-01-01 00:00:00"
@@ -88,7 +88,7 @@ def line_stream(
     return reader.load(path)
 
 
-class AuditedCountSink:
+class AuditedCountSink(BatchSink):
     """``foreachBatch`` sink keeping per-station counts, rejects and, optionally, the report.
 
     Layout under ``root``: ``counts/<id>`` snapshots of the count table (a null
@@ -100,20 +100,12 @@ class AuditedCountSink:
     """
 
     def __init__(self, root: str, lookup: StationLookup | None = None):
-        self.root = root.rstrip("/")
+        super().__init__(root, BATCH_LOG_SCHEMA)
         self.lookup = lookup
 
-    def _log(self, spark: SparkSession) -> CommitLog:
-        return CommitLog(spark, self.root, BATCH_LOG_SCHEMA)
-
-    def stage(self, batch: DataFrame, latest: dict | None = None) -> dict[str, str]:
-        """Write one batch's rejects and merged snapshots; nothing is visible yet.
-
-        ``latest`` is the current commit row (read from the log when omitted).
-        """
+    def stage(self, batch: DataFrame) -> dict[str, str]:
+        """Write one batch's rejects and merged snapshots; nothing is visible yet."""
         spark = batch.sparkSession
-        if latest is None:
-            latest = _latest(spark, self.root)
         typed = ingest(spread(batch)).select(
             "is_valid",
             F.col("start_station_id").alias("station_id"),
@@ -126,7 +118,7 @@ class AuditedCountSink:
                 f"{self.root}/rejects/attempt={attempt}"
             )
             found = typed.groupBy("station_id").agg(F.count(F.lit(1)).alias("journeys"))
-            current = _count_table(spark, latest)
+            current = _count_table(spark, self.latest(spark))
             merged = (
                 current.alias("old")
                 .join(found.alias("new"), F.col("old.station_id").eqNullSafe(F.col("new.station_id")), "full")
@@ -147,20 +139,11 @@ class AuditedCountSink:
         finally:
             typed.unpersist()
 
-    def commit(self, spark: SparkSession, batch_id: int, staged: dict[str, str], latest: dict | None = None) -> None:
-        """Make one staged batch visible with one appended log row."""
-        seq = 0 if latest is None else int(latest["seq"]) + 1
-        row = spark.createDataFrame(
-            [(batch_id, seq, staged["attempt"], staged["counts"], staged["report"])], BATCH_LOG_SCHEMA
-        )
-        self._log(spark).append(row)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = _latest(spark, self.root)
-        if latest is not None and latest["batch_id"] >= batch_id:
-            return
-        self.commit(spark, batch_id, self.stage(batch, latest), latest)
+        if not self.is_committed(spark, batch_id):
+            staged = self.stage(batch)
+            self.commit(spark, batch_id, staged, [path for path in (staged["counts"], staged["report"]) if path])
 
 
 def _latest(spark: SparkSession, root: str) -> dict | None:
@@ -219,11 +202,12 @@ def committed_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(latest["report"])
 
 
-def _checkpoint(root: str, checkpoint: str | None) -> str:
+def checkpoint_of(root: str, checkpoint: str | None) -> str:
+    """The checkpoint folder of a sink: the given one, or one inside the sink."""
     return checkpoint or f"{root.rstrip('/')}/_checkpoint"
 
 
-def _start_into(writer: DataStreamWriter, spark: SparkSession, root: str, checkpoint: str) -> StreamingQuery:
+def start_into(writer: DataStreamWriter, spark: SparkSession, root: str, checkpoint: str) -> StreamingQuery:
     """Start a stream into its own sink, and refuse the sink of another stream.
 
     Batches are numbered by checkpoint, so a new checkpoint's first batches would be
@@ -254,7 +238,7 @@ def start_audited_counts(
         writer = writer.trigger(**trigger)
     if query_name:
         writer = writer.queryName(query_name)
-    return _start_into(writer, lines.sparkSession, root, _checkpoint(root, checkpoint))
+    return start_into(writer, lines.sparkSession, root, checkpoint_of(root, checkpoint))
 
 
 def start_station_report(
@@ -269,7 +253,7 @@ def start_station_report(
     writer = lines.writeStream.foreachBatch(AuditedCountSink(root, lookup))
     if trigger:
         writer = writer.trigger(**trigger)
-    return _start_into(writer, lines.sparkSession, root, _checkpoint(root, checkpoint))
+    return start_into(writer, lines.sparkSession, root, checkpoint_of(root, checkpoint))
 
 
 def start_journey_projection(
@@ -457,14 +441,15 @@ def start_station_flow(
 RUN_TO_END = {"availableNow": True}
 
 
-def _journey_stream(spark: SparkSession, folder: str) -> DataFrame:
+def journey_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The journey lines of a tables folder as a stream."""
     return line_stream(spark, stream_table_path(folder, tables.JOURNEY_LINES))
 
 
 def streaming_audited_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all journey lines through the audited count; return the stored counts."""
     root = new_work_folder(spark, "streaming_audited_counts")
-    start_audited_counts(_journey_stream(spark, folder), root, trigger=RUN_TO_END).awaitTermination()
+    start_audited_counts(journey_stream(spark, folder), root, trigger=RUN_TO_END).awaitTermination()
     return committed_counts(spark, root)
 
 
@@ -472,7 +457,7 @@ def streaming_station_report_query(spark: SparkSession, folder: str) -> DataFram
     """Stream all journey lines through the station report; return the stored report."""
     root = new_work_folder(spark, "streaming_station_report")
     stations = tables.station_lines(spark, folder)
-    start_station_report(_journey_stream(spark, folder), stations, root, trigger=RUN_TO_END).awaitTermination()
+    start_station_report(journey_stream(spark, folder), stations, root, trigger=RUN_TO_END).awaitTermination()
     return committed_report(spark, root)
 
 
@@ -480,7 +465,7 @@ def streaming_journey_projection_query(spark: SparkSession, folder: str) -> Data
     """Stream all journey lines through the projection; return the appended rows."""
     root = new_work_folder(spark, "streaming_journey_projection")
     start_journey_projection(
-        _journey_stream(spark, folder), f"{root}/out", f"{root}/_checkpoint", trigger=RUN_TO_END
+        journey_stream(spark, folder), f"{root}/out", f"{root}/_checkpoint", trigger=RUN_TO_END
     ).awaitTermination()
     return spark.read.parquet(f"{root}/out")
 
@@ -489,7 +474,7 @@ def windowed_departures_query(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all journey lines through hourly departure windows; return the closed windows."""
     root = new_work_folder(spark, "windowed_departures_stream")
     start_windowed_departures(
-        _journey_stream(spark, folder), f"{root}/out", f"{root}/_checkpoint", trigger=RUN_TO_END
+        journey_stream(spark, folder), f"{root}/out", f"{root}/_checkpoint", trigger=RUN_TO_END
     ).awaitTermination()
     return spark.read.parquet(f"{root}/out")
 
@@ -498,6 +483,6 @@ def station_flow_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all journey lines through hourly station flows; return the closed windows."""
     root = new_work_folder(spark, "station_flow_stream")
     start_station_flow(
-        _journey_stream(spark, folder), f"{root}/out", f"{root}/_checkpoint", trigger=RUN_TO_END
+        journey_stream(spark, folder), f"{root}/out", f"{root}/_checkpoint", trigger=RUN_TO_END
     ).awaitTermination()
     return spark.read.parquet(f"{root}/out")

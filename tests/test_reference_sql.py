@@ -11,12 +11,14 @@ import pytest
 from pedalstat import queries as Q
 from pedalstat.plans import incremental
 from pedalstat.sql import available, reference_sql
+from pedalstat.streaming import locations
 
 TABLES = ("journey_lines", "station_lines", "extract_files")
 
 SPARK_QUERIES = {
     "incremental_start_station_counts": incremental.incremental_start_station_counts_query,
     "restartable_file_ingest": incremental.restartable_file_ingest_query,
+    "live_bike_locations": locations.live_bike_locations_query,
 }
 
 

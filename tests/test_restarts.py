@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pedalstat import queries as Q
 from pedalstat.operators.aggregates import start_station_counts
 from pedalstat.operators.ingest import ingest, valid_journeys
+from pedalstat.operators.stations import load_station_lookup
 from pedalstat.plans import incremental
 from pedalstat.sources import tables
-from pedalstat.sources.committed import CommitLog
+from pedalstat.sources.committed import BatchSink, CommitLog
 from pedalstat.streaming import jobs as streaming
+from pedalstat.streaming import locations
 
 
 class Stop(RuntimeError):
@@ -168,6 +170,28 @@ def test_replayed_batch_is_not_counted_twice(spark, odd, scratch):
     assert rows(streaming.committed_rejects(spark, root)) == rows(Q.journey_rejects(spark, odd), "line")
 
 
+def test_bike_locations_survive_crash_and_restart(spark, odd, chunked_lines, scratch, monkeypatch):
+    root = str(scratch / "sink")
+    monkeypatch.setattr(BatchSink, "KEPT_SNAPSHOTS", 1)
+
+    def run():
+        stream = streaming.line_stream(spark, chunked_lines, max_files_per_trigger=1)
+        locations.start_bike_locations(stream, root, trigger={"availableNow": True}).awaitTermination()
+
+    with monkeypatch.context() as stopped:
+        fail_on_commit(stopped, 3)
+        with pytest.raises(Exception):
+            run()
+    run()
+    run()
+    lookup = load_station_lookup(tables.station_lines(spark, odd))
+    assert rows(locations.committed_locations(spark, root, lookup)) == rows(locations.live_bike_locations_query(spark, odd))
+    future = valid_journeys(ingest(tables.journey_lines(spark, odd))).where("end_ts > received_at")
+    assert rows(locations.committed_future_journeys(spark, root), "line_id", "value") == rows(future, "line_id", "value")
+    # One snapshot stays of each run, and that of the batch that was never committed.
+    assert len(list((scratch / "sink" / "locations").iterdir())) == 3
+
+
 def test_streaming_report_and_projection(spark, odd, chunked_lines, scratch):
     root = str(scratch / "report")
     stations = tables.station_lines(spark, odd)
