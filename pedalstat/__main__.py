@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from pedalstat.plans import incremental, jobs
 from pedalstat.session import with_recommended_conf
-from pedalstat.sources.lines import read_lines
+from pedalstat.sources.lines import read_extracts, read_lines
 from pedalstat.streaming import jobs as streaming
 from pedalstat.streaming import locations
 
@@ -51,7 +51,8 @@ def _parser() -> argparse.ArgumentParser:
         ("load-files", "append delivered extract files to the typed journey and reject tables"),
     ):
         p = sub.add_parser(name, help=help_text)
-        p.add_argument("--lines", required=True, help="Parquet table of journey lines (with file_name)")
+        p.add_argument("--lines", required=True, help="text extracts, or a Parquet table of journey lines with file_name")
+        p.add_argument("--format", default="parquet", choices=("text", "parquet"))
         p.add_argument("--manifest", required=True, help="Parquet table of delivered extract files")
         p.add_argument("--store", required=True, help="folder holding the stored table and its commit log")
         p.add_argument("--period", default="day", help="delivery period that forms one batch")
@@ -121,7 +122,7 @@ def run(spark: SparkSession, argv: Sequence[str]) -> dict:
         counters = jobs.run_station_report(lines, stations, args.output, args.rejects, args.overwrite)
         return {"job": args.job, **counters.as_dict()}
     if args.job in ("update-counts", "load-files"):
-        lines = spark.read.parquet(args.lines)
+        lines = read_extracts(spark, args.lines) if args.format == "text" else spark.read.parquet(args.lines)
         manifest = spark.read.parquet(args.manifest)
         if args.job == "update-counts":
             table = incremental.update_start_station_counts(lines, manifest, args.store, args.period, args.periods_per_commit)

@@ -56,6 +56,15 @@ def read_lines(spark: SparkSession, path: str | Sequence[str], parsed: bool = Tr
     return spread(lines) if parsed else lines
 
 
+def read_extracts(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Lines of text extracts with the ``file_name`` each came from; ``line_id`` is null.
+
+    A filter on ``file_name`` keeps Spark from opening other files.
+    """
+    lines = spark.read.text([path] if isinstance(path, str) else list(path))
+    return lines.select("value", F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("long").alias("line_id"))
+
+
 def refuse_existing(spark: SparkSession, *paths: str, overwrite: bool = False) -> None:
     """Fail before any work when an output folder exists, unless overwriting."""
     if overwrite:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -77,3 +78,23 @@ def test_every_command_has_help(spark, capsys):
             run(spark, [command, "--help"])
         assert exit_info.value.code == 0
         assert "--" in capsys.readouterr().out
+
+
+def test_text_extracts_load_once_and_alone(spark, scratch):
+    extracts, manifest = scratch / "extracts", str(scratch / "manifest")
+    extracts.mkdir()
+    # Made-up journeys, and a broken archive that fails any job that opens it.
+    line = "{},60,7,05/03/2025 10:10,{},End,05/03/2025 10:09,{},Start\n"
+    (extracts / "a.csv").write_text(line.format(1, 5, 6) + "x\n")
+    (extracts / "b.csv").write_text(line.format(2, 5, 6) + line.format(3, 6, 5))
+    (extracts / "broken.csv.gz").write_bytes(b"no archive")
+
+    def load(job: str, *names: str) -> dict:
+        rows = [(name, dt.datetime(2025, 3, 6)) for name in names]
+        spark.createDataFrame(rows, "file_name string, delivered_at timestamp_ntz").write.mode("overwrite").parquet(manifest)
+        options = ["--lines", str(extracts), "--format", "text", "--manifest", manifest, "--store", str(scratch / job)]
+        return run(spark, [job, *options])
+
+    assert load("load-files", "a.csv") == {"job": "load-files", "journeys": 1, "rejects": 1}
+    assert load("load-files", "a.csv", "b.csv") == {"job": "load-files", "journeys": 3, "rejects": 1}
+    assert load("update-counts", "a.csv", "b.csv") == {"job": "update-counts", "stations": 2}
