@@ -2,8 +2,8 @@
 
 The mix is a fixed number of slots. Golden-ratio points send the slots to sources,
 so that every stretch of the mix, however short, has the sources near their
-weights. A source's slots take the blocks of its shuffled text in turn, all of the
-same number of words. All steps are DataFrame expressions.
+weights. Slots only give the order: each source gives its shuffled text up to its exact
+target, in blocks of the same number of words. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pedalstat.llm.tables import pinned, read_table, words
 
 GOLDEN = 0.6180339887498949
-# The slots of a mix of any size. A source misses its target by a few slots at most,
-# so by a few hundred-thousandths of the whole mix.
+# The slots of a mix of any size.
 SLOTS = 1 << 17
 # Sources are looked up by cells of the unit interval rather than one by one.
 CELLS = 1 << 10
@@ -115,8 +114,8 @@ def mix_sources(
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored, and a
     null source is a source of its own. The mix is as long as all texts together.
-    Each source repeats its shuffled documents up to ``max_repeats`` times, as far as
-    its slots reach. Returns one row per input row: ``doc_id``, ``source``, ``size`` and
+    Each source repeats its shuffled documents up to ``max_repeats`` times, until it has
+    given its target to the word, and one word at least. Returns one row per input row: ``doc_id``, ``source``, ``size`` and
     ``source_size`` in words, ``target`` (the words its source should give), ``taken``,
     and ``first_slot``, the slot that first takes the document (null if none does).
     Texts without words have size 0 and are never taken. Reruns agree.
@@ -132,37 +131,30 @@ def mix_sources(
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = pinned(source_targets(sizes, weights, max_repeats))
     schedule = slot_schedule(targets)
-    named = targets.select(F.col("source").alias("name"), "nth", "source_size", "target", "all_sizes")
+    slots = schedule.groupBy("nth").agg(F.count("*").alias("slots"))
+    named = targets.join(slots, "nth", "left").select(
+        F.col("source").alias("name"), "nth", "source_size", "target", "all_sizes", "slots",
+        F.when(F.col("target") > 0, F.greatest(F.lit(1), F.round("target").cast("long"))).otherwise(0).alias("quota"),
+    )
     placed = _laid_out(
         sized.withColumn("part", F.shiftrightunsigned("order", 64 - SHUFFLE_BITS)).join(
             named, F.col("source").eqNullSafe(F.col("name"))
         )
     )
-    # Word w of a source's repeated text lies in its block w * SLOTS div all_sizes, so
-    # blocks differ by one word at most. Slots may outrun a target by a few blocks.
-    passes = F.expr(
-        f"""filter(transform(sequence(0, {max_repeats - 1}), k -> k * source_size + start),
-                   at -> size > 0 and (at - target) * {SLOTS} < 64 * all_sizes)"""
-    )
-    pieces = placed.select("*", F.explode_outer(passes).alias("from")).select(
-        "*",
-        F.explode_outer(
-            F.expr(
-                f"""if(from is null, null, sequence(from * {SLOTS} div all_sizes,
-                                                    (from + size - 1) * {SLOTS} div all_sizes))"""
-            )
-        ).alias("rank"),
-    )
-    overlap = F.expr(
-        f"""least(from + size, ((rank + 1) * all_sizes + {SLOTS - 1}) div {SLOTS})
-            - greatest(from, (rank * all_sizes + {SLOTS - 1}) div {SLOTS})"""
-    )
-    taken = F.sum(F.when(F.col("slot").isNotNull(), overlap).otherwise(0))
-    return (
-        pieces.join(schedule, ["nth", "rank"], "left")
-        .groupBy("row", "doc_id", "source", "size", "source_size", "target")
-        .agg(taken.cast("long").alias("taken"), F.min("slot").alias("first_slot"))
-        .drop("row")
+    # The whole passes over the source's text, and what the last one takes.
+    taken = F.expr(
+        """quota div greatest(source_size, 1) * size
+           + greatest(0, least(size, quota % greatest(source_size, 1) - start))"""
+    )
+    # Word w of a source lies in its block w * SLOTS div all_sizes. Blocks that outrun the
+    # source's slots go to its last one.
+    block = F.expr(f"least(start * {SLOTS} div greatest(all_sizes, 1), slots - 1)")
+    given = placed.select("*", taken.cast("long").alias("taken"), F.when(F.col("slots") > 0, block).alias("rank"))
+    # A source too small for a slot of its own goes to any one, spread over the mix.
+    spread = F.floor((F.col("nth") + 1) * GOLDEN % 1.0 * SLOTS)
+    return given.join(F.broadcast(schedule), ["nth", "rank"], "left").select(
+        "doc_id", "source", "size", "source_size", "target", "taken",
+        F.when(F.col("taken") > 0, F.coalesce("slot", spread)).alias("first_slot"),
     )
 
 

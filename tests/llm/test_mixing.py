@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from pedalstat.llm.mixing import SLOTS, mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, text string, source string, taken string, rank int"
@@ -74,3 +76,15 @@ def test_mixed_documents_hold_the_taken_words(spark):
         assert rows[r.doc_id][1].startswith(r.text)
         words[r.doc_id] += len(r.text.split())
     assert words == {r.doc_id: r.taken for r in mix.collect() if r.taken}
+
+
+def test_sources_smaller_than_a_slot_reach_their_targets(spark):
+    large = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 10_000).alias("text"), F.lit("large").alias("source"))
+    small = spark.range(1000, 1020).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.concat(F.lit("s"), "id").alias("source"))
+    got = mix_sources(large.unionByName(small)).collect()
+    taken, target = defaultdict(int), {r.source: r.target for r in got}
+    for r in got:
+        taken[r.source] += r.taken
+        assert (r.first_slot is None) == (r.taken == 0)
+    assert len(taken) == 21
+    assert all(abs(taken[s] - target[s]) <= 1 and taken[s] > 0 for s in taken)
