@@ -165,9 +165,11 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     time that all its words are taken, and once more with its first words if the mix takes
     only those. All columns stay; ``n_chars``, if there, is counted anew.
     """
-    taken = mix.where("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("taken"), F.max("size").alias("size"))
-    shares = taken.select(
-        F.col("doc_id").alias("mixed_doc"),
+    # Rows with one id are told apart by their sizes, and numbered where those are equal too.
+    repeated = mix.groupBy("doc_id").count().where("count > 1").limit(1).count() > 0
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("size", "source")) if repeated else F.lit(1)
+    shares = mix.withColumn("nth", nth).where("taken > 0").select(
+        F.col("doc_id").alias("mixed_doc"), F.col("nth").alias("mixed_nth"),
         # The words of each copy; null stands for all.
         F.explode(
             F.expr(
@@ -181,7 +183,13 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     text = F.when(F.col("first_words").isNull(), F.col("doc.text")).otherwise(
         F.array_join(F.slice(pieces, F.lit(1), F.col("first_words")), "")
     )
-    copies = docs.select(F.struct("*").alias("doc")).join(shares, F.col("doc.doc_id") == F.col("mixed_doc"))
+    held = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id") == F.col("mixed_doc")
+    if repeated:
+        in_turn = Window.partitionBy("doc.doc_id").orderBy(F.size(words(F.col("doc.text"))), "doc.source")
+        held = held.withColumn("nth", F.row_number().over(in_turn))
+        same &= F.col("nth") == F.col("mixed_nth")
+    copies = held.join(shares, same)
     copies = copies.select("doc", text.alias("text"))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return copies.select(*(new[c].alias(c) if c in new else F.col(f"doc.{c}") for c in docs.columns))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,13 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pedalstat.llm.tables import read_table, stored
 
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = 50_000
 END_OF_DOCUMENT = 0
 LENGTH = 1024
 OPEN_WINDOWS = 64
@@ -65,12 +69,29 @@ class Windows:
         return window, self.length - free
 
 
+class Encoder:
+    """The ids that a tokenizer gives a text, computed the fastest way that can take it."""
+
+    def __init__(self, ranks: bytes, tokenizer: bytes):
+        lines = (line.split() for line in ranks.splitlines() if line)
+        self.any_text = Tokenizer.from_buffer(tokenizer)
+        self.most_texts = tiktoken.Encoding(
+            "ranks",
+            pat_str=SPLIT,
+            mergeable_ranks={base64.b64decode(a): int(b) for a, b in lines},
+            special_tokens={t.content: i for i, t in self.any_text.get_added_tokens_decoder().items()},
+        )
+
+    def ids(self, text: str) -> list[int]:
+        # White space of very great length overflows the stack of the faster way.
+        if len(text) >= LONG_SPACE and re.search(r"\s{%d}" % LONG_SPACE, text):
+            return self.any_text.encode(text, add_special_tokens=False).ids
+        return self.most_texts.encode(text, allowed_special="all")
+
+
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    lines = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in lines}, special_tokens={}
-    )
+def _encoder(ranks: bytes, tokenizer: bytes) -> Encoder:
+    return Encoder(ranks, tokenizer)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -80,21 +101,21 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def _packed_partition(batches: Iterator[pa.RecordBatch], ranks, length: int, open_windows: int):
+def _packed_partition(batches: Iterator[pa.RecordBatch], vocabulary, length: int, open_windows: int):
     """Pack one partition's documents with a fixed number of open windows.
 
     Whole sequences are cut off a document first. Its last piece goes where it fits
     best; if it fits nowhere, the fullest window is closed and a new one opened. The
     pieces of windows that are open at the end are marked as left over.
     """
-    encoding = _encoding(ranks.value)
+    encoder = _encoder(*vocabulary.value)
     # Sequence numbers of different partitions never meet.
     windows = Windows(length, TaskContext.get().partitionId() << 32)
     held: dict[int, list[tuple]] = {}
     for batch in batches:
         done: list[tuple] = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], dtype="<u4")
+            ids = np.array([*encoder.ids(text or ""), END_OF_DOCUMENT], dtype="<u4")
             whole = len(ids) - len(ids) % length
             for start in range(0, whole, length):
                 piece = ids[start : start + length].tobytes()
@@ -132,13 +153,16 @@ def _merged_leftovers(batches: Iterator[pa.RecordBatch], length: int):
 
 
 def pack_documents(
-    docs: DataFrame, ranks_file: str, length: int = LENGTH, open_windows: int = OPEN_WINDOWS
+    docs: DataFrame, vocabulary: str, length: int = LENGTH, open_windows: int = OPEN_WINDOWS
 ) -> DataFrame:
     """Pack whole documents into sequences of at most ``length`` tokens.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``ranks_file`` is a
-    byte-level vocabulary in tiktoken's format, read where this is called. Each document
-    is its token ids and then id 0; a null or empty text is that id alone. Returns one
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``vocabulary`` is the
+    path of a byte-level vocabulary without its ending; ``.json`` (the tokenizer) and
+    ``.tiktoken`` (its ranks) are both read where this is called. Each document
+    is its token ids and then id 0; a null or empty text is that id alone, and control
+    tokens in a text count as such. A text of any length is tokenised whole in one task. An
+    empty table gives an empty result. Returns one
     row per piece of a document: ``doc_id``, ``start`` (the document's ids before it),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, ``ids``
     (little-endian unsigned 32-bit numbers) and ``ids_crc32``. The pieces of a sequence
@@ -149,10 +173,10 @@ def pack_documents(
     the shared work folder, so texts are tokenised once.
     """
     spark = docs.sparkSession
-    with open(ranks_file, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+    files = tuple(Path(vocabulary + ending).read_bytes() for ending in (".tiktoken", ".json"))
+    shared = spark.sparkContext.broadcast(files)
     packed = docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(
-        lambda batches: _packed_partition(batches, ranks, length, open_windows), SPARK_PIECES
+        lambda batches: _packed_partition(batches, shared, length, open_windows), SPARK_PIECES
     )
     pieces = stored(packed.withColumn("ids_crc32", F.crc32("ids")), "packed")
     left = pieces.where("leftover")
@@ -170,5 +194,5 @@ def pack_documents(
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, without the ids."""
-    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_documents(read_table(spark, folder, "documents"), ranks_file).drop("ids")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack_documents(read_table(spark, folder, "documents"), vocabulary).drop("ids")

@@ -78,6 +78,18 @@ def test_mixed_documents_hold_the_taken_words(spark):
     assert words == {r.doc_id: r.taken for r in mix.collect() if r.taken}
 
 
+def test_rows_with_one_id_give_their_own_words(spark):
+    rows = [(i % 4, " ".join(f"{i}w{k}" for k in range(1 + i % 5)), "ab"[i % 2], "x", 0) for i in range(24)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    mix = mix_sources(frame, weights=(1, 2))
+    wanted, got = defaultdict(int), defaultdict(int)
+    for r in mix.collect():
+        wanted[r.doc_id, r.source] += r.taken
+    for r in mixed_documents(frame, mix).collect():
+        got[r.doc_id, r.source] += len(r.text.split())
+    assert got == {k: n for k, n in wanted.items() if n}
+
+
 def test_sources_smaller_than_a_slot_reach_their_targets(spark):
     large = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 10_000).alias("text"), F.lit("large").alias("source"))
     small = spark.range(1000, 1020).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.concat(F.lit("s"), "id").alias("source"))
