@@ -20,17 +20,19 @@ from pedalstat.llm.simhash import near_duplicates
 from pedalstat.llm.tables import read_table
 from pedalstat.session import new_work_folder
 
-# A text in which no language has this share of the words is no prose to learn from.
-MIN_LANGUAGE_SHARE = 1 / 3
-
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter or without a main language."""
+    """Drop documents whose language can't be told, for want of a letter.
+
+    Texts in several languages stay. If no document has a language to learn from, all texts
+    with a letter stay too.
+    """
     model = learn_languages(docs, ~in_held_out_third())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     # The documents' own columns stay apart from the prediction's.
     judged = identify_languages(docs.select("text", F.struct("*").alias("doc")), model)
-    good = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE)
-    return judged.where(good).select("doc.*")
+    return judged.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +53,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 1024 ids."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
