@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--once", action="store_true", help="process what has landed, then stop")
         p.add_argument("--interval", default="1 minute", help="micro-batch interval when running continuously")
         p.add_argument("--files-per-batch", type=int, help="most new files that one micro-batch reads")
+        p.add_argument("--zone", help="time zone of the journeys' times, such as Europe/London (default: the session's)")
         for option in extra:
             p.add_argument(f"--{option}", required=True)
     p = sub.add_parser("stream-projection", help="append the seven-field row of each arriving valid journey")
@@ -96,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--once", action="store_true", help="process what has landed, then stop")
         p.add_argument("--interval", default="1 minute", help="micro-batch interval when running continuously")
         p.add_argument("--files-per-batch", type=int, help="most new files that one micro-batch reads")
+        p.add_argument("--zone", help="time zone of the journeys' times, such as Europe/London (default: the session's)")
     return parser
 
 
@@ -129,7 +131,9 @@ def run(spark: SparkSession, argv: Sequence[str]) -> dict:
             return {"job": args.job, "stations": table.count()}
         journeys, rejects = incremental.load_extract_files(lines, manifest, args.store, args.period, args.periods_per_commit)
         return {"job": args.job, "journeys": journeys.count(), "rejects": rejects.count()}
-    stream = streaming.line_stream(spark, args.source, fmt=args.format, max_files_per_trigger=args.files_per_batch)
+    stream = streaming.line_stream(
+        spark, args.source, fmt=args.format, max_files_per_trigger=args.files_per_batch, zone=getattr(args, "zone", None)
+    )
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
     if args.job == "stream-projection":
         streaming.start_journey_projection(stream, args.output, args.checkpoint, trigger).awaitTermination()

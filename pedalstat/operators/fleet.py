@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalstat.functions.dates import micros_between
 from pedalstat.operators.aggregates import count_by
 from pedalstat.operators.ingest import JOURNEY_COLUMNS
 from pedalstat.operators.stations import StationLookup
@@ -211,3 +212,29 @@ def departure_forecast(journeys: DataFrame, first_day: dt.date | None, days: int
     return ahead.withColumn("weekday", F.weekday("day")).join(F.broadcast(weekdays), "weekday", "left").select(
         "station_id", "day", F.coalesce(F.col("departures") * F.col("usual"), F.lit(0.0)).alias("forecast")
     )
+
+
+def _joined_spells(spells: DataFrame, max_pause: int, *within: str) -> DataFrame:
+    """Spells of a bike as one where they are less than ``max_pause`` minutes apart."""
+    # A microsecond less, since a pause of the whole length parts two spells.
+    length = micros_between(F.col("spell_start"), F.col("spell_end")) + max_pause * 60_000_000 - 1
+    spell = F.session_window("spell_start", F.concat(length.cast("string"), F.lit(" microseconds")))
+    return spells.groupBy("bike_id", *within, spell).agg(
+        F.min("spell_start").alias("spell_start"), F.max("spell_end").alias("spell_end"), F.sum("journeys").alias("journeys")
+    )
+
+
+def bike_use_sessions(journeys: DataFrame, max_pause: int = 60) -> DataFrame:
+    """Spells in which each bike was ridden without a pause of ``max_pause`` minutes.
+
+    Repeated journeys count once, and those that end before they start are left out. Each
+    day's journeys are joined first, so that a placeholder id with a large share of all
+    journeys reaches the last step as a few spells per day.
+    """
+    each = journeys.where("end_ts >= start_ts").select(*JOURNEY_COLUMNS).distinct()
+    spells = each.select(
+        "bike_id", F.col("start_ts").alias("spell_start"), F.col("end_ts").alias("spell_end"), F.lit(1).alias("journeys"),
+        F.to_date("start_ts").alias("day"),
+    )
+    daily = _joined_spells(spells, max_pause, "day")
+    return _joined_spells(daily, max_pause).select("bike_id", "spell_start", "spell_end", "journeys")

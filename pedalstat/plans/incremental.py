@@ -100,7 +100,7 @@ def find_pending(log: CommitLog, manifest: DataFrame, period: str, periods: int
     return Pending(chosen, keys, sum(int(r["n"]) for r in per_batch))
 
 
-def _pending_lines(lines: DataFrame, pending: Pending) -> DataFrame:
+def pending_lines(lines: DataFrame, pending: Pending) -> DataFrame:
     """The journey lines of the pending files, tagged with their file's batch and delivery time."""
     files = pending.files.select("file_name", "batch", "delivered_at")
     if pending.count <= MAX_PUSHED_FILES:
@@ -110,7 +110,7 @@ def _pending_lines(lines: DataFrame, pending: Pending) -> DataFrame:
     return lines.join(files, "file_name", "inner")
 
 
-def _pending_groups(log: CommitLog, manifest: DataFrame, period: str, periods: int | None) -> Iterator[Pending]:
+def pending_groups(log: CommitLog, manifest: DataFrame, period: str, periods: int | None) -> Iterator[Pending]:
     """Groups of pending files until none is left; each must be committed before the next is taken."""
     if periods is not None and periods < 1:
         raise ValueError("a commit must take at least one delivery period")
@@ -189,8 +189,8 @@ def update_start_station_counts(
     """
     spark = lines.sparkSession
     log = CommitLog(spark, store, COUNT_LOG_SCHEMA)
-    for pending in _pending_groups(log, manifest, period, periods_per_commit):
-        tagged = ingest(_pending_lines(lines, pending)).where(F.col("is_valid"))
+    for pending in pending_groups(log, manifest, period, periods_per_commit):
+        tagged = ingest(pending_lines(lines, pending)).where(F.col("is_valid"))
         found = tagged.groupBy(F.col("start_station_id").alias("station_id")).agg(
             F.count(F.lit(1)).alias("journeys"),
             F.max(F.struct("delivered_at", "file_name")).alias("last"),
@@ -265,8 +265,8 @@ def load_extract_files(
     """
     spark = lines.sparkSession
     log = CommitLog(spark, store, FILE_LOG_SCHEMA)
-    for pending in _pending_groups(log, manifest, period, periods_per_commit):
-        typed = ingest(_pending_lines(lines, pending))
+    for pending in pending_groups(log, manifest, period, periods_per_commit):
+        typed = ingest(pending_lines(lines, pending))
         kind = F.when(F.col("is_valid"), F.lit(JOURNEY_KIND)).otherwise(F.lit(REJECT_KIND))
         rows = typed.select(
             "line_id",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.operators import aggregates, fleet, repair, reports
+from pedalstat.operators import aggregates, fleet, nearby, repair, reports
 from pedalstat.operators.ingest import (
     JOURNEY_COLUMNS,
     classify_lines,
@@ -351,3 +351,13 @@ def recovered_journeys(spark: SparkSession, folder: str) -> DataFrame:
     valid_journeys(repaired).select("line_id", *JOURNEY_COLUMNS).write.parquet(f"{path}/journeys")
     write_rejects(invalid_lines(repaired), f"{path}/rejects")
     return spark.read.parquet(f"{path}/journeys")
+
+
+def bike_use_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells in which each bike was ridden without a pause of an hour."""
+    return fleet.bike_use_sessions(_valid(spark, folder))
+
+
+def nearby_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other stations of each station."""
+    return nearby.nearby_stations(_lookup(spark, folder))

@@ -74,18 +74,26 @@ def line_stream(
     fmt: str = "parquet",
     schema: T.StructType | None = tables.JOURNEY_LINES_SCHEMA,
     max_files_per_trigger: int | None = None,
+    zone: str | None = None,
 ) -> DataFrame:
     """Journey lines as a stream from files landing under ``path``.
 
-    ``fmt='text'`` reads raw extract files (one ``value`` per line); Parquet
-    line tables carry ``line_id``, ``file_name`` and ``received_at`` too.
+    ``fmt='text'`` reads raw extract files: one ``value`` per line, with the time when its
+    file was written as ``received_at``. That is a wall clock in ``zone``, which has to be
+    the zone of the journeys' own times; by default it is the session's. Since it belongs
+    to the file, all streams and restarts see the same. Parquet line tables carry
+    ``line_id``, ``file_name`` and their own ``received_at``.
     """
     reader = spark.readStream.format(fmt)
     if fmt != "text" and schema is not None:
         reader = reader.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    if fmt != "text":
+        return reader.load(path)
+    written = instant_wall_clock(F.col("_metadata.file_modification_time"))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone or spark.conf.get("spark.sql.session.timeZone")), written)
+    return reader.load(path).select("value", local.alias("received_at"))
 
 
 class AuditedCountSink(BatchSink):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from zoneinfo import ZoneInfo
 
 import pytest
 
@@ -98,3 +99,21 @@ def test_text_extracts_load_once_and_alone(spark, scratch):
     assert load("load-files", "a.csv") == {"job": "load-files", "journeys": 1, "rejects": 1}
     assert load("load-files", "a.csv", "b.csv") == {"job": "load-files", "journeys": 3, "rejects": 1}
     assert load("update-counts", "a.csv", "b.csv") == {"job": "update-counts", "stations": 2}
+
+
+@pytest.mark.parametrize("fmt", ["stream-locations", "stream-departures"])
+def test_recent_journeys_count_in_their_own_zone(spark, scratch, fmt):
+    # Journeys that ended five minutes ago, on a clock hours ahead of the session's.
+    zone = "Asia/Kolkata"
+    now = dt.datetime.now(ZoneInfo(zone))
+    start, end, later = (f"{now + dt.timedelta(minutes=m):%d/%m/%Y %H:%M}" for m in (-15, -5, 90))
+    landing = scratch / "landing"
+    landing.mkdir()
+    (landing / "a.csv").write_text(f"1,60,7,{end},6,End,{start},5,Start\n2,60,8,{later},6,End,{later},5,Start\n")
+    common = ["--source", str(landing), "--once", "--zone", zone, "--checkpoint", str(scratch / "ck")]
+    if fmt == "stream-locations":
+        assert run(spark, [fmt, *common, "--sink", str(scratch / "out")])["future_journeys"] == 1
+    else:
+        run(spark, [fmt, *common, "--output", str(scratch / "out")])
+        future = spark.read.parquet(f"{scratch / 'out'}-future").collect()
+        assert [r.rental_id for r in future] == ["2"]

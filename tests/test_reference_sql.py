@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from pedalstat import queries as Q
-from pedalstat.plans import incremental
+from pedalstat.plans import incremental, journey_table
 from pedalstat.sql import available, reference_sql
 from pedalstat.streaming import locations
 
@@ -18,6 +18,7 @@ TABLES = ("journey_lines", "station_lines", "extract_files")
 SPARK_QUERIES = {
     "incremental_start_station_counts": incremental.incremental_start_station_counts_query,
     "restartable_file_ingest": incremental.restartable_file_ingest_query,
+    "partitioned_journey_table": journey_table.partitioned_journey_table,
     "live_bike_locations": locations.live_bike_locations_query,
 }
 
