@@ -30,8 +30,8 @@ SAMPLE_DOCUMENTS = 150
 SAMPLE_WORDS = 400_000
 ROUNDS = 30
 
-WORDS_AT_ONCE = 400_000
-REMEMBERED_WORDS = 1_000_000
+WORDS_AT_ONCE = 150_000
+REMEMBERED_WORDS = 500_000
 
 
 def _letters(word: str) -> str:
