@@ -82,11 +82,9 @@ def distinct_bikes_per_station(journeys: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-bike sketch. 0.005 gives 2^16
-# registers (about 48 KB per station, whatever the data volume). Measured on
-# the test tables: at most 3.2% off for any station, 0.05% on average. A
-# coarser sketch doubles the worst case, through collisions at stations with
-# few bikes.
+# Relative standard deviation of the distinct-bike sketch, which takes about 48 KB per
+# station, whatever the data volume. A coarser one is further off at stations with few
+# bikes, whose ids collide more often.
 APPROX_BIKES_RSD = 0.005
 
 
