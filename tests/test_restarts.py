@@ -391,7 +391,7 @@ def test_only_pending_files_are_scanned(spark, odd, scratch, capsys):
     pending = incremental.find_pending(
         CommitLog(spark, str(scratch / "store"), incremental.FILE_LOG_SCHEMA), manifest, "day", 1
     )
-    incremental._pending_lines(spark.read.parquet(by_file), pending).explain()
+    incremental.pending_lines(spark.read.parquet(by_file), pending).explain()
     (name,) = (r.file_name for r in pending.files.collect())
     scan = next(line for line in capsys.readouterr().out.splitlines() if "FileScan" in line)
     assert "PartitionFilters: [isnotnull(file_name" in scan
