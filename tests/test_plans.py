@@ -103,7 +103,7 @@ def test_pending_files_are_broadcast_to_the_line_scan(spark, folder, lines, tmp_
     log = CommitLog(spark, str(tmp_path / "store"), incremental.FILE_LOG_SCHEMA)
     pending = incremental.find_pending(log, tables.extract_files(spark, folder), "day", None)
     assert pending.count <= incremental.MAX_BROADCAST_FILES
-    hinted = incremental._pending_lines(lines, pending)._jdf.queryExecution().logical().toString()
+    hinted = incremental.pending_lines(lines, pending)._jdf.queryExecution().logical().toString()
     assert "broadcast" in hinted.lower()
 
 
