@@ -1,9 +1,9 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a fixed number of slots. Golden-ratio points send the slots to sources,
-so that every stretch of the mix, however short, has the sources near their
-weights. Slots only give the order: each source gives its shuffled text up to its exact
-target, in blocks of the same number of words. All steps are DataFrame expressions.
+The mix is a fixed number of slots. Golden-ratio points send the slots to sources, so
+that every stretch of the mix has the sources near their weights. Each source's target is
+cut into equal blocks of its shuffled words, one for each of its slots, and what falls
+into the blocks is the mix. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ SLOTS = 1 << 17
 CELLS = 1 << 10
 # Each source is shuffled in so many parts, so that no task orders a whole source.
 SHUFFLE_BITS = 12
+# Mixed documents are written in slot order, so many words to a file.
+WORDS_PER_FILE = 4_000_000
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 
@@ -110,15 +112,17 @@ def _laid_out(sized: DataFrame) -> DataFrame:
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0
 ) -> DataFrame:
-    """How many words of each document the mix takes.
+    """How many words of each document the mix takes, and where in the mix they go.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored, and a
-    null source is a source of its own. The mix is as long as all texts together.
-    Each source repeats its shuffled documents up to ``max_repeats`` times, until it has
-    given its target to the word, and one word at least. Returns one row per input row: ``doc_id``, ``source``, ``size`` and
-    ``source_size`` in words, ``target`` (the words its source should give), ``taken``,
-    and ``first_slot``, the slot that first takes the document (null if none does).
-    Texts without words have size 0 and are never taken. Reruns agree.
+    null source is a source of its own. The mix is as long as all texts together. Each
+    source repeats its shuffled documents up to ``max_repeats`` times, and its slots take
+    equal blocks of these words, until it has given its target to the word, and one word at
+    least. Returns one row per input row: ``doc_id``, ``size`` and ``source_size`` in words,
+    ``target`` (the words its source should give), ``taken``, ``source``, and ``slots``:
+    for each copy of the document that the mix takes, the slot in which it begins. Only
+    the last copy can be cut short. Texts without words have size 0 and are never taken. An
+    empty table gives an empty result. Reruns agree.
     """
     sized = pinned(
         docs.select(
@@ -131,9 +135,11 @@ def mix_sources(
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = pinned(source_targets(sizes, weights, max_repeats))
     schedule = slot_schedule(targets)
-    slots = schedule.groupBy("nth").agg(F.count("*").alias("slots"))
-    named = targets.join(slots, "nth", "left").select(
-        F.col("source").alias("name"), "nth", "source_size", "target", "all_sizes", "slots",
+    blocks = schedule.groupBy("nth").agg(F.count("*").alias("blocks"))
+    named = targets.join(blocks, "nth", "left").select(
+        F.col("source").alias("name"), "nth", "source_size", "target",
+        # A source too small for a slot of its own shares one.
+        F.coalesce("blocks", F.lit(1)).alias("blocks"),
         F.when(F.col("target") > 0, F.greatest(F.lit(1), F.round("target").cast("long"))).otherwise(0).alias("quota"),
     )
     placed = _laid_out(
@@ -141,42 +147,54 @@ def mix_sources(
             named, F.col("source").eqNullSafe(F.col("name"))
         )
     )
-    # The whole passes over the source's text, and what the last one takes.
-    taken = F.expr(
-        """quota div greatest(source_size, 1) * size
-           + greatest(0, least(size, quota % greatest(source_size, 1) - start))"""
+    # A source's words are numbered through all its repeats; word w lies in its block
+    # w * blocks div quota. All documents together meet each block's edges once, so there are
+    # no more rows than copies of documents and slots.
+    repeats = F.expr("sequence(0L, (quota - 1 - start) div source_size)")
+    copies = placed.select(
+        "*", F.explode_outer(F.when((F.col("size") > 0) & (F.col("start") < F.col("quota")), repeats)).alias("copy")
+    ).select(
+        "*",
+        F.expr("copy * source_size + start").alias("from"),
+        F.expr("least(quota, copy * source_size + start + size)").alias("to"),
     )
-    # Word w of a source lies in its block w * SLOTS div all_sizes. Blocks that outrun the
-    # source's slots go to its last one.
-    block = F.expr(f"least(start * {SLOTS} div greatest(all_sizes, 1), slots - 1)")
-    given = placed.select("*", taken.cast("long").alias("taken"), F.when(F.col("slots") > 0, block).alias("rank"))
-    # A source too small for a slot of its own goes to any one, spread over the mix.
-    spread = F.floor((F.col("nth") + 1) * GOLDEN % 1.0 * SLOTS)
-    return given.join(F.broadcast(schedule), ["nth", "rank"], "left").select(
-        "doc_id", "source", "size", "source_size", "target", "taken",
-        F.when(F.col("taken") > 0, F.coalesce("slot", spread)).alias("first_slot"),
+    pieces = copies.select(
+        "*",
+        F.explode_outer(F.expr("sequence(from * blocks div quota, (to - 1) * blocks div quota)")).alias("rank"),
+    ).join(F.broadcast(schedule), ["nth", "rank"], "left")
+    # The first word of a block, and of the one after it.
+    first, after = (f"((rank + {n}) * quota + blocks - 1) div blocks" for n in (0, 1))
+    inside = F.expr(f"least(to, {after}) - greatest(from, {first})")
+    begins = F.expr("rank = from * blocks div quota")
+    shared = F.floor((F.col("nth") + 1) * GOLDEN % 1.0 * SLOTS)
+    begun = F.when(begins, F.struct("copy", F.coalesce("slot", shared).alias("slot")))
+    return (
+        pieces.groupBy("row", "doc_id", "size", "source_size", "target", "source")
+        .agg(F.coalesce(F.sum(inside), F.lit(0)).alias("taken"), F.sort_array(F.collect_list(begun)).slot.alias("slots"))
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
     )
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents as often as a mix takes them.
+    """The documents as often as a mix takes them, in the order of their slots.
 
     ``mix`` is what :func:`mix_sources` returns for ``docs``. A document comes once for each
     time that all its words are taken, and once more with its first words if the mix takes
-    only those. All columns stay; ``n_chars``, if there, is counted anew.
+    only those. All columns stay; ``n_chars``, if there, is counted anew. Partitions follow
+    on each other, so any long stretch of the written files has the sources near their
+    weights.
     """
+    mix = pinned(mix)
     # Rows with one id are told apart by their sizes, and numbered where those are equal too.
     repeated = mix.groupBy("doc_id").count().where("count > 1").limit(1).count() > 0
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("size", "source")) if repeated else F.lit(1)
-    shares = mix.withColumn("nth", nth).where("taken > 0").select(
-        F.col("doc_id").alias("mixed_doc"), F.col("nth").alias("mixed_nth"),
+    shares = mix.withColumn("nth", nth).select(
+        F.col("doc_id").alias("mixed_doc"), F.col("nth").alias("mixed_nth"), "size", "taken",
+        F.posexplode("slots").alias("copy", "slot"),
+    ).select(
+        "mixed_doc", "mixed_nth", "copy", "slot",
         # The words of each copy; null stands for all.
-        F.explode(
-            F.expr(
-                """concat(array_repeat(cast(null as int), cast(taken div size as int)),
-                          if(taken % size > 0, array(cast(taken % size as int)), cast(array() as array<int>)))"""
-            )
-        ).alias("first_words"),
+        F.when(F.expr("copy = taken div size"), (F.col("taken") % F.col("size")).cast("int")).alias("first_words"),
     )
     # Each piece is one word with the white space before it.
     pieces = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
@@ -189,8 +207,15 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
         in_turn = Window.partitionBy("doc.doc_id").orderBy(F.size(words(F.col("doc.text"))), "doc.source")
         held = held.withColumn("nth", F.row_number().over(in_turn))
         same &= F.col("nth") == F.col("mixed_nth")
-    copies = held.join(shares, same)
-    copies = copies.select("doc", text.alias("text"))
+    # All slots have about the same number of words, so equal stretches of them fill the files.
+    taken = mix.agg(F.sum("taken")).first()[0] or 0
+    files = min(SLOTS, max(docs.sparkSession.sparkContext.defaultParallelism, taken // WORDS_PER_FILE))
+    copies = (
+        held.join(shares, same)
+        .repartitionById(files, F.expr(f"cast(slot * {files} div {SLOTS} as int)"))
+        .sortWithinPartitions("slot", "doc.doc_id", "copy")
+        .select("doc", text.alias("text"))
+    )
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return copies.select(*(new[c].alias(c) if c in new else F.col(f"doc.{c}") for c in docs.columns))
 

@@ -53,8 +53,8 @@ def test_sources_come_near_their_targets(spark):
     rows += [(5000, None, "a", "x", 0), (5001, "", "only empty", "x", 0)]
     frame = spark.createDataFrame(rows, SCHEMA)
     check(rows, mix_sources(frame))
-    again = mix_sources(frame.repartition(3)).select("doc_id", "taken", "first_slot")
-    assert sorted(again.collect()) == sorted(mix_sources(frame).select("doc_id", "taken", "first_slot").collect())
+    again = mix_sources(frame.repartition(3)).select("doc_id", "taken", "slots")
+    assert sorted(again.collect()) == sorted(mix_sources(frame).select("doc_id", "taken", "slots").collect())
 
 
 def test_repeated_rows_and_empty_tables(spark):
@@ -97,6 +97,21 @@ def test_sources_smaller_than_a_slot_reach_their_targets(spark):
     taken, target = defaultdict(int), {r.source: r.target for r in got}
     for r in got:
         taken[r.source] += r.taken
-        assert (r.first_slot is None) == (r.taken == 0)
+        assert len(r.slots) == -(-r.taken // r.size)
     assert len(taken) == 21
     assert all(abs(taken[s] - target[s]) <= 1 and taken[s] > 0 for s in taken)
+
+
+def test_stretches_of_the_mix_have_sources_near_their_weights(spark, tmp_path):
+    rows = [(i, f"{i} " * (20 + i % 30), "abbbbbbccc"[i % 10], "x", 0) for i in range(6000)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    mix = mix_sources(frame)
+    plan = mix.collect()
+    share = {r.source: r.target / sum(d.size for d in plan) for r in plan}
+    mixed_documents(frame, mix).write.parquet(str(tmp_path / "mix"))
+    read = [r for f in sorted((tmp_path / "mix").glob("part-*")) for r in spark.read.parquet(str(f)).collect()]
+    sizes = [(r.source, len(r.text.split())) for r in read]
+    for at in range(0, len(sizes) - 600, 300):
+        stretch = sizes[at : at + 600]
+        for source, weight in share.items():
+            assert abs(sum(n for s, n in stretch if s == source) / sum(n for _, n in stretch) - weight) < 0.03
