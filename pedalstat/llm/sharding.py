@@ -19,6 +19,8 @@ RANGE_BYTES = 1 << 30
 SAMPLES_PER_RANGE = 16
 # A range is split again if it holds over twice its share.
 OVERFULL = 2.0
+# Equal texts stay in one shard unless they take more than this part of it.
+WHOLE_GROUP = 0.05
 
 
 def _in_range(splitters: list[tuple[int, int, int]]):
@@ -74,18 +76,38 @@ def _ranges(records: DataFrame, total: int, count: int) -> DataFrame:
     return ranged
 
 
+def _moved_groups(placed: DataFrame, most: float) -> dict[int, int]:
+    """The shard for each group of equal texts that a shard's edge would cut.
+
+    Only groups of up to ``most`` bytes are moved, each to the shard that holds more of it.
+    Two keys per shard come to the driver.
+    """
+    edges = placed.groupBy("shard").agg(F.min("key").alias("first"), F.max("key").alias("last")).collect()
+    cut = {r.first for r in edges} & {r.last for r in edges}
+    parts: dict[int, dict[int, int]] = {}
+    for r in placed.where(F.col("key").isin([*cut])).groupBy("key", "shard").agg(F.sum("size").alias("bytes")).collect():
+        parts.setdefault(r.key, {})[r.shard] = r.bytes
+    return {
+        key: max(held, key=lambda shard: (held[shard], -shard))
+        for key, held in parts.items()
+        if len(held) > 1 and sum(held.values()) <= most
+    }
+
+
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
-    """Deal documents into shards whose sizes differ by about a document at most.
+    """Deal documents into shards of nearly equal size.
 
-    Records are ordered by a hash of their text, so equal texts lie together, in one
-    shard or in neighbouring ones. Splitters from a size-weighted sample cut that order
+    Records are ordered by a hash of their text, so equal texts lie together. A group of them
+    is divided between shards only if it takes over ``WHOLE_GROUP`` of a shard; sizes differ
+    by about that part, or by a document, at most. Splitters from a size-weighted sample cut that order
     into ranges; ranges that turn out overfull, such as one with very many copies, are
     cut again. With each range's exact size known, its records take their places, and
     each shard gets an equal stretch of all bytes.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns one row per
     input row: ``doc_id``, ``size`` (UTF-8 bytes of the text, none if null, and 8),
-    ``text_crc32``, ``shard`` from 0 and ``slot``, the place in the shard from 0.
+    ``text_crc32``, ``shard`` from 0 and ``slot``, the place in the shard from 0. An empty table
+    gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
     records = pinned(
@@ -116,11 +138,15 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     middle = F.col("bytes_before") + F.coalesce(F.sum("size").over(before), F.lit(0)) + F.col("size") / 2
     placed = pinned(
         ranged.join(starts, "range").select(
-            "doc_id", "size", "text_crc32",
+            "doc_id", "size", "text_crc32", "key",
             F.floor(middle * shards / total).cast("int").alias("shard"),
             (F.col("rows_before") + F.row_number().over(inside) - 1).alias("place"),
         )
     )
+    moved = _moved_groups(placed, WHOLE_GROUP * total / shards)
+    if moved:
+        to = F.create_map(*(F.lit(x) for pair in moved.items() for x in pair))
+        placed = placed.withColumn("shard", F.coalesce(F.try_element_at(to, "key"), "shard"))
     firsts = placed.groupBy("shard").agg(F.min("place").alias("first"))
     return placed.join(F.broadcast(firsts), "shard").select(
         "doc_id", "size", "text_crc32", "shard", (F.col("place") - F.col("first")).alias("slot")
