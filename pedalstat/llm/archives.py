@@ -47,6 +47,9 @@ SPARK_CAPTURES = (
     "refers_to long, payload_bytes long, payload_digest string, archive string"
 )
 KEY = 3
+# Other records, such as requests and notes on the crawl, hold no capture.
+CAPTURE_TYPES = ("response", "resource", "revisit")
+PAGE_ID = "<urn:page:"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -111,7 +114,7 @@ def write_archives(pages: DataFrame, folder: str, captured: Column) -> None:
 
 
 def _headers(head: bytes) -> dict[str, str]:
-    lines = head.decode().split("\r\n")[1:]
+    lines = head.decode(errors="replace").split("\r\n")[1:]
     return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
@@ -123,7 +126,12 @@ def url_key(url: str) -> str:
 
 
 def _page_number(record_id: str | None) -> int | None:
-    return int(record_id.strip("<>").rpartition(":")[2]) if record_id else None
+    """The page_id in a record id; ids of other writers give a number of their own."""
+    if not record_id:
+        return None
+    if record_id.startswith(PAGE_ID):
+        return int(record_id.removeprefix(PAGE_ID).rstrip(">"))
+    return int.from_bytes(hashlib.sha1(record_id.encode()).digest()[:8]) >> 1
 
 
 def _records(pieces: Iterable[tuple[str, bytes]]) -> Iterator[tuple[str, dict[str, str], bytes]]:
@@ -155,20 +163,26 @@ def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
     rows: list[tuple] = []
     for archive, headers, block in _records(pieces):
-        http, _, payload = block.partition(GAP)
-        digest = headers["warc-payload-digest"].removeprefix("sha1:")
-        if headers["warc-type"] == "response":
-            digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        if headers["warc-type"] not in CAPTURE_TYPES:
+            continue
+        is_http = headers.get("content-type", "").startswith("application/http")
+        http, _, payload = block.partition(GAP) if is_http else (b"", b"", block)
+        if headers["warc-type"] == "revisit":
+            digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
+            stated = _headers(http).get("content-length")
+            size = int(stated) if stated else None
+        else:
+            digest, size = base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
         url = headers.get("warc-target-uri")
         rows.append(
             (
                 url_key(url or ""),
                 headers["warc-date"],
-                _page_number(headers["warc-record-id"]),
+                _page_number(headers.get("warc-record-id")),
                 url,
                 headers["warc-type"],
                 _page_number(headers.get("warc-refers-to")),
-                int(_headers(http)["content-length"]),
+                size,
                 digest,
                 archive,
             )
@@ -191,10 +205,11 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the WARC archives in ``folder``.
+    """One row per capture in the WARC archives in ``folder``, whoever wrote them.
 
     The digests of stored payloads are computed anew; revisits state that of the payload
-    that they refer to, and its size. A record is held in memory whole, an archive isn't.
+    that they refer to, and its size, null if they don't. Records that hold no capture are
+    left out. An empty folder gives an empty result. A record is held in memory whole, an archive isn't.
     """
     pieces = spark.read.option("lineSep", BREAK).text(folder)
     return pieces.select(F.col("_metadata.file_name"), F.col("value").cast("binary")).mapInArrow(

@@ -68,3 +68,26 @@ def test_loser_tree_merges_any_runs():
 def test_url_keys_put_hosts_of_one_domain_together():
     assert url_key("http://News.Example.org/a?b=1") == "org,example,news)/a?b=1"
     assert url_key("example.org") == "org,example)/"
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    # Made-up records of a crawler, each compressed on its own.
+    def record(kind: str, number: int, content: str, block: bytes, *more: str) -> bytes:
+        head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number}>", "WARC-Date: 2024-01-01T00:00:00Z", *more]
+        head += [f"Content-Type: {content}", f"Content-Length: {len(block)}"]
+        return gzip.compress("\r\n".join(["WARC/1.0", *head, "\r\n"]).encode() + block + b"\r\n\r\n")
+
+    http, url = "application/http; msgtype=response", "WARC-Target-URI: http://example.org/"
+    body = b"a\xff\r\n\r\nb"
+    records = [
+        record("warcinfo", 1, "application/warc-fields", b"software: crawler\r\n"),
+        record("request", 2, "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n", url),
+        record("response", 3, http, b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + body, url),
+        record("revisit", 4, http, b"HTTP/1.1 304 Not Modified\r\n\r\n", url, "WARC-Refers-To: <urn:uuid:3>"),
+        record("resource", 5, "text/plain", b"x\r\n\r\ny", url),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    response, revisit, resource = read_archives(spark, str(tmp_path)).collect()
+    assert response.payload_digest == base64.b32encode(hashlib.sha1(body).digest()).decode()
+    assert (response.payload_bytes, revisit.payload_bytes, resource.payload_bytes) == (len(body), None, 6)
+    assert revisit.refers_to == response.page_id != resource.page_id
