@@ -1,11 +1,8 @@
 """A journey table stored by day, in which a delivery rewrites only the days it touches.
 
-The table holds one current record per rental: the line received last. Each day lies in a
-folder of its own, and the commit log says which version of it is current. A run compares
-the pending files' records with the stored ones, writes new versions of the days on which a
-record is added, changed or removed, and commits these days and the files in one append. A
-stop before that leaves the old versions current, and the next run starts again from the
-same files. The files of all other days are neither written nor moved.
+The table holds one current record per rental: the line received last. A run compares the
+pending files' records with the stored ones, and replaces the days on which a record is
+added, changed or removed (see :mod:`pedalstat.plans.day_table`).
 """
 
 from __future__ import annotations
@@ -15,19 +12,14 @@ from pyspark.sql import functions as F
 
 from pedalstat.operators.fleet import deduplicated_journeys
 from pedalstat.operators.ingest import ingest, valid_journeys
+from pedalstat.plans.day_table import DayTable
 from pedalstat.plans.incremental import pending_groups, pending_lines
 from pedalstat.session import new_work_folder
 from pedalstat.sources import tables
-from pedalstat.sources.committed import CommitLog, new_attempt_id
+from pedalstat.sources.committed import new_attempt_id
 
 RECORDS = """rental_id string, line_id long, received_at timestamp_ntz, duration int, bike_id int, end_ts timestamp_ntz,
     end_station_id int, end_station_name string, start_ts timestamp_ntz, start_station_id int, start_station_name string"""
-# One row per loaded file, and one per day that the commit replaced.
-LOG_SCHEMA = "file_name string, day date, seq long, attempt string"
-
-
-def _log(spark: SparkSession, store: str) -> CommitLog:
-    return CommitLog(spark, store, LOG_SCHEMA)
 
 
 def journey_table(spark: SparkSession, store: str) -> DataFrame:
@@ -35,15 +27,7 @@ def journey_table(spark: SparkSession, store: str) -> DataFrame:
 
     A filter on ``day`` reads only the folders of those days.
     """
-    log = _log(spark, store).read()
-    days = None if log is None else log.where("day is not null")
-    if days is None or days.isEmpty():
-        return spark.createDataFrame([], f"day date, {RECORDS}")
-    # One row per day of the whole history, so no size bound is needed to join them.
-    current = days.groupBy("day").agg(F.max_by("attempt", "seq").alias("attempt"))
-    stored = spark.read.schema(f"{RECORDS}, attempt string, day date").parquet(f"{store}/days")
-    records = stored.join(current, ["day", "attempt"], "left_semi")
-    return records.select("day", *[c for c in records.columns if c not in ("day", "attempt")])
+    return DayTable(spark, store, RECORDS).read()
 
 
 def _changes(found: DataFrame, stored: DataFrame) -> DataFrame:
@@ -63,24 +47,17 @@ def update_journey_table(
     Returns the table after this run. A store has one writer at a time.
     """
     spark = lines.sparkSession
-    log = _log(spark, store)
-    for pending in pending_groups(log, manifest, period, periods_per_commit):
-        attempt = new_attempt_id()
-        stored = journey_table(spark, store)
+    table = DayTable(spark, store, RECORDS)
+    for pending in pending_groups(table.log, manifest, period, periods_per_commit):
+        stored = table.read()
         found = deduplicated_journeys(valid_journeys(ingest(pending_lines(lines, pending))))
         # The changes are read several times, and must not change when the table does.
-        changed_at = f"{store}/changes/{attempt}"
+        changed_at = f"{store}/changes/{new_attempt_id()}"
         _changes(found, stored).write.parquet(changed_at)
         changes = spark.read.parquet(changed_at)
         days = changes.select(F.explode(F.array("day", "old_day")).alias("day")).where("day is not null").distinct()
         kept = stored.join(days, "day", "left_semi").join(changes.select("rental_id"), "rental_id", "left_anti")
-        rows = kept.unionByName(changes.drop("old_day"))
-        # A day's rows come together first, so that each day becomes a few files, not one per task;
-        # a day with very many rows is split again.
-        rows.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(f"{store}/days/attempt={attempt}")
-        seq = F.lit(log.next_sequence()).cast("long").alias("seq")
-        files = pending.files.select("file_name", F.lit(None).cast("date").alias("day"), seq, F.lit(attempt).alias("attempt"))
-        log.append(files.unionByName(days.select(F.lit(None).cast("string").alias("file_name"), "day", seq, F.lit(attempt).alias("attempt"))))
+        table.replace(days, kept.unionByName(changes.drop("old_day")), pending)
     return journey_table(spark, store)
 
 

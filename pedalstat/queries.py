@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalstat.operators import aggregates, fleet, nearby, repair, reports
+from pedalstat.operators import aggregates, fleet, importance, names, nearby, repair, reports
 from pedalstat.operators.ingest import (
     JOURNEY_COLUMNS,
     classify_lines,
@@ -361,3 +361,20 @@ def bike_use_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def nearby_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other stations of each station."""
     return nearby.nearby_stations(_lookup(spark, folder))
+
+
+def station_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of time that an endless traveller along the journeys spends at each station."""
+    return importance.station_importance(_valid(spark, folder), new_work_folder(spark, "station_importance"))
+
+
+def station_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The station that each conflicting name most likely means.
+
+    The conflicts are stored first, since matching reads them more than once.
+    """
+    lookup = _lookup(spark, folder)
+    path = new_work_folder(spark, "station_name_matches")
+    conflicts = fleet.station_name_conflicts(_valid(spark, folder), lookup)
+    conflicts.select("station_id", "journey_name").write.parquet(path)
+    return names.station_name_matches(spark.read.parquet(path), lookup)

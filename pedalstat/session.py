@@ -70,3 +70,15 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself wrote in this run."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def publish_folder(spark: SparkSession, staged: str, path: str) -> None:
+    """Let a folder that the caller wrote appear under ``path`` all at once, by renaming it.
+
+    Nothing may exist under ``path`` yet. Its parent folder is made if needed.
+    """
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(to_path(path).getParent())
+    if fs.exists(to_path(path)) or not fs.rename(to_path(staged), to_path(path)):
+        raise RuntimeError(f"cannot publish {staged} as {path}")

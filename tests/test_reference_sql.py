@@ -11,7 +11,7 @@ import pytest
 from pedalstat import queries as Q
 from pedalstat.plans import incremental, journey_table
 from pedalstat.sql import available, reference_sql
-from pedalstat.streaming import locations
+from pedalstat.streaming import distinct, locations
 
 TABLES = ("journey_lines", "station_lines", "extract_files")
 
@@ -20,6 +20,7 @@ SPARK_QUERIES = {
     "restartable_file_ingest": incremental.restartable_file_ingest_query,
     "partitioned_journey_table": journey_table.partitioned_journey_table,
     "live_bike_locations": locations.live_bike_locations_query,
+    "stream_distinct_lines": distinct.distinct_lines_query,
 }
 
 
