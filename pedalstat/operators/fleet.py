@@ -238,3 +238,41 @@ def bike_use_sessions(journeys: DataFrame, max_pause: int = 60) -> DataFrame:
     )
     daily = _joined_spells(spells, max_pause, "day")
     return _joined_spells(daily, max_pause).select("bike_id", "spell_start", "spell_end", "journeys")
+
+
+def faulty_bikes(journeys: DataFrame, max_minutes: int = 5) -> DataFrame:
+    """Bikes that riders brought straight back, since such bikes are probably broken.
+
+    A false start ends at its own start station within ``max_minutes``; every other journey
+    is a ride. Journeys equal in all fields count once, and a bike's journeys follow each
+    other by start, end and line id. False starts with the same number of rides before them
+    are one run. Rides are numbered within an hour first, so that a placeholder bike id
+    reaches the count over its whole history as one row per hour.
+    """
+    once = journeys.groupBy(*JOURNEY_COLUMNS).agg(F.min("line_id").alias("line_id"))
+    came_back = F.col("start_station_id") == F.col("end_station_id")
+    is_false = came_back & micros_between(F.col("start_ts"), F.col("end_ts")).between(0, max_minutes * 60_000_000)
+    order = ["start_ts", "end_ts", "line_id"]
+    hourly = once.select("bike_id", F.date_trunc("hour", "start_ts").alias("hour"), *order, "start_station_id", is_false.alias("is_false"))
+    so_far = Window.partitionBy("bike_id", "hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = hourly.withColumn("rides", F.count_if(~F.col("is_false")).over(so_far))
+
+    hours = numbered.groupBy("bike_id", "hour").agg(F.count("*").alias("journeys"), F.count_if(~F.col("is_false")).alias("rides"))
+    before = Window.partitionBy("bike_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("bike_id", "hour", "journeys", "rides", F.coalesce(F.sum("rides").over(before), F.lit(0)).alias("rides_before"))
+    bikes = hours.groupBy("bike_id").agg(F.sum("journeys").alias("journeys"), F.sum("rides").alias("rides"))
+
+    last = F.max(F.struct(*order, "start_station_id")).alias("last")
+    in_hour = numbered.where("is_false").groupBy("bike_id", "hour", "rides").agg(F.count("*").alias("false_starts"), last)
+    runs = in_hour.join(hours.select("bike_id", "hour", "rides_before"), ["bike_id", "hour"]).groupBy(
+        "bike_id", (F.col("rides_before") + F.col("rides")).alias("rides_until")
+    )
+    runs = runs.agg(F.sum("false_starts").alias("false_starts"), F.max("last").alias("last"))
+    found = runs.groupBy("bike_id").agg(
+        F.sum("false_starts").alias("false_starts"), F.max("false_starts").alias("longest_run"),
+        F.max("last").alias("last"), F.max("rides_until").alias("rides_until"),
+    )
+    return found.join(bikes, "bike_id").select(
+        "bike_id", "journeys", "false_starts", "longest_run", F.col("last.start_ts").alias("last_at"),
+        F.col("last.start_station_id").alias("last_station_id"), (F.col("rides") - F.col("rides_until")).alias("rides_since"),
+    )

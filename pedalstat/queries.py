@@ -378,3 +378,8 @@ def station_name_matches(spark: SparkSession, folder: str) -> DataFrame:
     conflicts = fleet.station_name_conflicts(_valid(spark, folder), lookup)
     conflicts.select("station_id", "journey_name").write.parquet(path)
     return names.station_name_matches(spark.read.parquet(path), lookup)
+
+
+def faulty_bikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes that riders brought straight back to the station they took them from."""
+    return fleet.faulty_bikes(_valid(spark, folder))
