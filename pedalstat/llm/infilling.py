@@ -11,12 +11,15 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_right
+from collections.abc import Iterator
 from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from pedalstat.llm.tables import read_table
 
@@ -26,6 +29,8 @@ PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 # Texts that are rearranged, and those of them that start with the suffix, in percent.
 REARRANGED = 50
 SUFFIX_FIRST = 80
+# So many texts are worked on at once, so that a batch of long texts is never held twice.
+TEXTS_AT_ONCE = 200
 # No frame of more bytes than this holds a marker alone.
 MARKER_FRAME = 24
 
@@ -41,16 +46,25 @@ def _characters(text: bytes) -> int:
     return len(text.translate(None, _LATER_BYTES))
 
 
-def _framed(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        units, chars, frames = [0], [0], []
-        for part in _frame.findall(text):
-            units.append(units[-1] + len(part.split()) + part[-1:].isspace())
-            chars.append(chars[-1] + _characters(part))
-            frames.append(_compress(part))
-        rows.append((units[1:], chars[1:], frames))
-    return pd.DataFrame(rows, columns=["units", "chars", "frames"])
+FRAMED = {"units": pa.list_(pa.int64()), "chars": pa.list_(pa.int64()), "frames": pa.list_(pa.binary())}
+
+
+def _framed(text: bytes) -> tuple[list[int], list[int], list[bytes]]:
+    units, chars, frames = [0], [0], []
+    for part in _frame.findall(text):
+        units.append(units[-1] + len(part.split()) + part[-1:].isspace())
+        chars.append(chars[-1] + _characters(part))
+        frames.append(_compress(part))
+    return units[1:], chars[1:], frames
+
+
+def _framed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            framed = zip(*(_framed(text.as_py()) for text in part["text"]), strict=True)
+            columns = [pa.array(c, kind) for c, kind in zip(framed, FRAMED.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["marked"], *columns], ["doc_id", "marked", *FRAMED])
 
 
 def compressed_texts(docs: DataFrame) -> DataFrame:
@@ -62,10 +76,11 @@ def compressed_texts(docs: DataFrame) -> DataFrame:
     null or empty text has no frames, and an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
-    framed = F.pandas_udf(_framed, "units array<long>, chars array<long>, frames array<binary>")
-    return docs.select(
-        "doc_id", text.rlike("<[PSM]>").alias("marked"), framed(text.cast("binary")).alias("framed")
-    ).select("doc_id", "marked", "framed.*")
+    given = docs.select("doc_id", text.rlike("<[PSM]>").alias("marked"), text.cast("binary").alias("text"))
+    schema = StructType(given.schema.fields[:2])
+    for name, kind in {"units": LongType(), "chars": LongType(), "frames": BinaryType()}.items():
+        schema.add(name, ArrayType(kind))
+    return given.mapInArrow(_framed_batches, schema)
 
 
 def cut(frames: list[bytes], units: list[int], chars: list[int], at: int) -> tuple[list[bytes], list[bytes], int]:
@@ -102,6 +117,12 @@ def _rearranged(
     return out.astype({"prefix_chars": "Int64", "middle_chars": "Int64"})
 
 
+def _rearranged_batches(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch[0]), TEXTS_AT_ONCE):
+            yield _rearranged(*(column.iloc[start : start + TEXTS_AT_ONCE] for column in batch))
+
+
 def fill_in_middle(texts: DataFrame, seed: int = 42) -> DataFrame:
     """Move the middle of some texts to their end, so that a model learns to fill gaps.
 
@@ -127,7 +148,7 @@ def fill_in_middle(texts: DataFrame, seed: int = 42) -> DataFrame:
         F.least(*cuts).alias("first"),
         F.greatest(*cuts).alias("last"),
     )
-    rearranged = F.pandas_udf(_rearranged, "prefix_chars long, middle_chars long, output array<binary>")
+    rearranged = F.pandas_udf(_rearranged_batches, "prefix_chars long, middle_chars long, output array<binary>")
     moved = rearranged("form", "first", "last", "frames", "units", "chars")
     return drawn.select("doc_id", "n", "form", moved.alias("moved")).select("doc_id", "n", "form", "moved.*")
 
