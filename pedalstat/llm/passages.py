@@ -31,6 +31,24 @@ COMMON_SHARE = 1 / 10_000
 BUCKETS = 1 << 16
 # Equal stretches of MIN_WORDS words hold a run of so many that starts at a seed.
 RUN_WORDS = MIN_WORDS - SEED_WINDOW + 1
+# The outermost common seeds of a stretch of MIN_WORDS words are so many words apart.
+APART = (MIN_WORDS // 2, MIN_WORDS)
+# An odd factor and its inverse, both modulo 2 ** 64, for hashes of runs of words.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
+
+
+def run_hashes(found: list[bytes], size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, by the place of their first word."""
+    if len(found) < size:
+        return np.zeros(0, dtype="uint64")
+    each = np.fromiter(map(xxhash.xxh64_intdigest, found), "uint64", len(found))
+    factors = np.full(len(found), FACTOR, dtype="uint64").cumprod()
+    sums = np.r_[np.zeros(1, dtype="uint64"), (each * factors).cumsum()]
+    # Dividing by the first word's factor makes equal runs alike wherever they stand.
+    runs = (sums[size:] - sums[:-size]) * np.full(len(sums) - size, INVERSE, dtype="uint64").cumprod()
+    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(FACTOR)
+    return runs ^ (runs >> np.uint64(29))
 
 
 def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -38,9 +56,7 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     found = text.lower().split()
     if len(found) < MIN_WORDS:
         return np.zeros(0, dtype="int64"), np.zeros(0, dtype="int32")
-    shingles = map(b" ".join, zip(*(found[i:] for i in range(SHINGLE_WORDS)), strict=False))
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(s) for s in shingles), dtype="uint64")
+    hashes = run_hashes(found, SHINGLE_WORDS)
     least = np.lib.stride_tricks.sliding_window_view(hashes, SEED_WINDOW).argmin(axis=1)
     places = np.unique(least + np.arange(len(least)))
     return hashes[places].view("int64"), places.astype("int32")
@@ -258,24 +274,58 @@ def _with_ends(held: DataFrame, **more: Column) -> DataFrame:
     return others.unionByName(held.join(common, "seed")).where("first.doc < last.doc")
 
 
-def _long_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Seeds in stretches of documents where every seed is shared, long enough for a passage."""
+def _rows_of(docs: list[int], columns: dict[str, list[np.ndarray]]) -> pd.DataFrame:
+    """One frame of the rows that several documents have."""
+    sizes = [len(x) for x in next(iter(columns.values()))]
+    joined = {name: np.concatenate(parts) if parts else [] for name, parts in columns.items()}
+    return pd.DataFrame({"doc": np.repeat(np.array(docs, dtype="int64"), sizes), **joined})
+
+
+def _long_stretches(places: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """Seeds in stretches where every seed is shared, long enough for a passage."""
     least = MIN_WORDS - SHINGLE_WORDS + 2 - 2 * SEED_WINDOW
+    cuts = np.flatnonzero(np.diff(places) > SEED_WINDOW) + 1
+    runs = zip(np.split(places, cuts), np.split(often, cuts), strict=True)
+    return np.concatenate([places[:0], *(run for run, many in runs if many.any() and run[-1] - run[0] >= least)])
+
+
+def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for doc, places, often in zip(batch["doc"], batch["places"], batch["often"], strict=True):
-            cuts = np.flatnonzero(np.diff(places) > SEED_WINDOW) + 1
-            runs = zip(np.split(places, cuts), np.split(often, cuts), strict=True)
-            good = [run for run, many in runs if many.any() and run[-1] - run[0] >= least]
-            if good:
-                rows.append((doc, np.concatenate(good)))
-        yield pd.DataFrame(rows, columns=["doc", "places"])
+        batch["places"] = [_long_stretches(p, o) for p, o in zip(batch["places"], batch["often"], strict=True)]
+        yield batch.loc[batch["places"].map(len) > 0, ["doc", "places", "spans"]]
 
 
-def _hashes(words: list[bytes], places: list[int], size: int) -> np.ndarray:
-    """Hashes of the runs of ``size`` words that start at the places."""
-    found = (xxhash.xxh64_intdigest(b" ".join(words[i : i + size])) for i in places)
-    return np.fromiter(found, "uint64", len(places)).view("int64")
+def _uncovered(starts: np.ndarray, ends: np.ndarray, spans: np.ndarray | None) -> np.ndarray:
+    """Which stretches lie in none of the spans."""
+    left = np.ones(len(starts), dtype=bool)
+    for a, b in spans if spans is not None else ():
+        left &= (starts < a) | (ends > b)
+    return left
+
+
+def _seed_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of shared seeds as far apart as the outermost ones of a short passage.
+
+    A pair is ``open`` if the words between lie in no passage found so far. Pairs of seeds
+    that few documents hold are left out: those documents are compared already. Text that
+    repeats itself gives each pair once.
+    """
+    for batch in batches:
+        docs, columns = [], {"seed": [], "at": [], "to": [], "open": []}
+        for doc, at, often, seed, spans in batch[["doc", "places", "often", "seeds", "spans"]].itertuples(index=False):
+            low, high = (np.searchsorted(at, at + d, side) for d, side in zip(APART, ("left", "right"), strict=True))
+            one = np.repeat(np.arange(len(at)), high - low)
+            two = np.arange(len(one)) - np.repeat((high - low).cumsum() - high, high - low)
+            some = often[one] | often[two]
+            one, two = one[some], two[some]
+            keys = (seed[one] * np.int64(3)) ^ seed[two]
+            once = np.unique(keys, return_index=True)[1]
+            one, two = one[once], two[once]
+            docs.append(doc)
+            found = keys[once], at[one], at[two], _uncovered(at[one], at[two] + SHINGLE_WORDS, spans)
+            for column, values in zip(columns.values(), found, strict=True):
+                column.append(values)
+        yield _rows_of(docs, columns)
 
 
 def _seed_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -286,16 +336,20 @@ def _seed_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     passage found so far.
     """
     for batch in batches:
+        docs, columns = [], {"seed": [], "at": [], "open": []}
         for row in batch.itertuples(index=False):
             found = row.text.lower().split()
             last = len(found) - MIN_WORDS
-            places = [i for i in row.places.tolist() if i + RUN_WORDS <= len(found)]
+            places = row.places[row.places + RUN_WORDS <= len(found)]
             left = np.ones(last + 1, dtype=bool)
             for a, b in row.spans if row.spans is not None else ():
                 left[a : max(a, b - MIN_WORDS + 1)] = False
             before = np.r_[0, left.cumsum()]
-            is_open = [before[min(i, last) + 1] > before[max(0, i - SEED_WINDOW + 1)] for i in places]
-            yield pd.DataFrame({"seed": _hashes(found, places, RUN_WORDS), "doc": row.doc, "at": places, "open": is_open})
+            docs.append(row.doc)
+            columns["seed"].append(run_hashes(found, RUN_WORDS)[places].view("int64"))
+            columns["at"].append(places)
+            columns["open"].append(before[np.minimum(places, last) + 1] > before[np.maximum(places - SEED_WINDOW + 1, 0)])
+        yield _rows_of(docs, columns)
 
 
 def _spread_out(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -317,12 +371,16 @@ def _spread_out(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
 def _window_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Hashes of all runs of ``MIN_WORDS`` words that hold one of the seed runs."""
     for batch in batches:
+        docs, columns = [], {"seed": [], "at": []}
         for row in batch.itertuples(index=False):
-            found = row.text.lower().split()
-            last = len(found) - MIN_WORDS
-            places = sorted({i for a in row.places for i in range(max(0, a - SEED_WINDOW + 1), min(a, last) + 1)})
-            windows = pd.DataFrame({"seed": _hashes(found, places, MIN_WORDS), "doc": row.doc, "at": places})
-            yield windows[_spread_out(windows["seed"].to_numpy(), windows["at"].to_numpy())]
+            hashes = run_hashes(row.text.lower().split(), MIN_WORDS).view("int64")
+            around = np.asarray(row.places)[:, None] - np.arange(SEED_WINDOW)
+            places = np.unique(around[(around >= 0) & (around < len(hashes))])
+            kept = _spread_out(hashes[places], places)
+            docs.append(row.doc)
+            columns["seed"].append(hashes[places][kept])
+            columns["at"].append(places[kept])
+        yield _rows_of(docs, columns)
 
 
 def _compared(links: DataFrame, texts: DataFrame) -> DataFrame:
@@ -364,34 +422,61 @@ def _compared(links: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInPandas(_aligned_rows, PASSAGES)
 
 
-def _unseen_links(shared: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links for equal passages of which all seeds are first and last held elsewhere.
+def _shared_places(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Each document's shared seeds in order, with the passages found in it so far."""
+    seed = F.struct("at", (F.col("n") > 3).alias("often"), "seed")
+    spans = found.groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    places = shared.groupBy("doc").agg(F.array_sort(F.collect_set(seed)).alias("all"))
+    return places.join(spans, F.col("doc") == F.col("found_in"), "left").select(
+        "doc", F.col("all.at").alias("places"), F.col("all.often").alias("often"), F.col("all.seed").alias("seeds"), "spans"
+    )
+
 
-    Where all seeds of a stretch are shared, runs of words that start at them tell which
-    documents may have equal passages that aren't found yet. Each run of ``MIN_WORDS`` words
-    around these links its documents to the first one that has the same.
+def _edited_links(places: DataFrame) -> DataFrame:
+    """Links for edited passages of which all seeds are first and last held elsewhere.
+
+    Two seeds that stand about a passage apart are seldom both held by a document that
+    doesn't have the passage. They link documents to the first one that holds both.
+    """
+    pairs = places.mapInPandas(_seed_pairs, "seed long, doc long, at int, to int, open boolean")
+    ends = _by_way_of(
+        pairs.select("seed", "doc", F.struct("at", "to").alias("at"), "open"), "pairs",
+        lambda held: stored(_with_ends(held).where("open and doc > first.doc").select("doc", "at", "first"), "edited"),
+    )
+    return ends.select(F.col("doc").alias("later"), F.col("first.doc").alias("earlier"), F.explode(F.array(
+        *(F.struct(F.col(f"at.{x}").alias("later_at"), F.col(f"first.at.{x}").alias("earlier_at")) for x in ("at", "to"))
+    )).alias("match")).select("later", "earlier", "match.*")
+
+
+def _unseen_places(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Where documents may have equal passages that aren't found yet.
+
+    Where all seeds of a stretch are shared, runs of words that start at them tell.
     """
-    seed = F.struct("at", (F.col("n") > 3).alias("often"))
-    places = shared.groupBy("doc").agg(F.array_sort(F.collect_set(seed)).alias("all"))
-    places = places.select("doc", F.col("all.at").alias("places"), F.col("all.often").alias("often"))
-    spans = found.groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    text = F.col("text").cast("binary").alias("text")
     runs = (
-        places.mapInPandas(_long_stretches, "doc long, places array<int>")
-        .join(spans, F.col("doc") == F.col("found_in"), "left")
+        places.mapInPandas(_stretch_rows, "doc long, places array<int>, spans array<array<int>>")
         .join(texts, F.col("doc") == F.col("doc_id"))
-        .select("doc", text, "places", "spans")
+        .select("doc", F.col("text").cast("binary").alias("text"), "places", "spans")
         .mapInPandas(_seed_runs, "seed long, doc long, at int, open boolean")
     )
 
-    def unseen_places(runs: DataFrame) -> DataFrame:
-        unseen = _with_ends(runs, last_open=F.max(F.when(F.col("open"), F.col("doc")))).where("last_open > first.doc")
-        return stored(unseen.groupBy("doc").agg(F.collect_set("at").alias("places")), "unseen")
+    def unseen(runs: DataFrame) -> DataFrame:
+        ends = _with_ends(runs, last_open=F.max(F.when(F.col("open"), F.col("doc")))).where("last_open > first.doc")
+        return stored(ends.groupBy("doc").agg(F.collect_set("at").alias("places")), "unseen")
 
+    return _by_way_of(runs, "runs", unseen)
+
+
+def _equal_links(unseen: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links for equal passages of which all seeds are first and last held elsewhere.
+
+    Each run of ``MIN_WORDS`` words around the unseen places links its documents to the first
+    one that has the same.
+    """
+    spans = found.groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set(F.array("start", "end")).alias("spans"))
     windows = stored(
-        _by_way_of(runs, "runs", unseen_places)
-        .join(texts, F.col("doc") == F.col("doc_id"))
-        .select("doc", text, "places")
+        unseen.join(texts, F.col("doc") == F.col("doc_id"))
+        .select("doc", F.col("text").cast("binary").alias("text"), "places")
         .mapInPandas(_window_rows, "seed long, doc long, at int"),
         "windows",
     )
@@ -435,7 +520,10 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         ).alias("link")
     ).select("link.*")
     near = pinned(_compared(links, texts))
-    return near.unionByName(_compared(_unseen_links(shared, near, texts), texts))
+    edited, unseen = _by_way_of(
+        _shared_places(shared, near), "places", lambda places: (_edited_links(places), _unseen_places(places, texts))
+    )
+    return near.unionByName(_compared(edited.unionByName(_equal_links(unseen, near, texts)), texts))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from pedalstat.llm.passages import REACH, aligned, chains, seeds, shared_passages, without_passages
+from pedalstat.llm.passages import REACH, aligned, chains, run_hashes, seeds, shared_passages, without_passages
 
 SCHEMA = "doc_id long, text string, start string, spans int"
 
@@ -140,3 +140,34 @@ def test_equal_passages_of_common_parts_are_all_found(spark):
         seen.update(runs)
     assert shared > 300
     assert missed == 0
+
+
+def edited_common_passages() -> tuple[list[tuple], set[tuple[int, int]]]:
+    """Made-up texts: pairs share two sentences around a changed word; others hold one of these each."""
+    rng = random.Random(9)
+    sentences = [[f"s{n}w{i}" for i in range(rng.randint(26, 34))] for n in range(30)]
+    held = {i: s for i, s in enumerate(sentences)} | {1000 + i: s for i, s in enumerate(sentences)}
+    pairs = set()
+    for n in range(60):
+        one, two = rng.sample(sentences, 2)
+        held[100 + 2 * n], held[101 + 2 * n] = [*one, f"x{n}", *two], [*one, f"y{n}", *two]
+        pairs.add((101 + 2 * n, 100 + 2 * n))
+    return [(i, " ".join([*(f"a{i}x{k}" for k in range(30)), *t, *(f"b{i}x{k}" for k in range(30))]), "x", 1) for i, t in held.items()], pairs
+
+
+def test_edited_passages_of_common_parts_are_found(spark):
+    rows, pairs = edited_common_passages()
+    found = shared_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    whole = {r.doc_id for r in found if r.start <= 31 and r.end - r.start >= 52}
+    assert {later for later, _ in pairs} <= whole
+    assert all(r.similarity >= 0.8 for r in found)
+
+
+def test_run_hashes_tell_runs_apart():
+    found = [b"a", b"b", b"c", b"a", b"b", b"c", b"b", b"a"]
+    for size in (1, 2, 3, 8):
+        runs = [tuple(found[i : i + size]) for i in range(len(found) - size + 1)]
+        hashes = run_hashes(found, size).tolist()
+        assert len(hashes) == len(runs)
+        assert all((a == b) == (x == y) for a, x in zip(runs, hashes) for b, y in zip(runs, hashes))
+    assert len(run_hashes(found, 9)) == 0
