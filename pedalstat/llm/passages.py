@@ -246,7 +246,7 @@ def _aligned_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=[f.split()[0] for f in PASSAGES.split(", ")])
 
 
-def _by_way_of(rows: DataFrame, purpose: str, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _by_way_of[T](rows: DataFrame, purpose: str, use: Callable[[DataFrame], T]) -> T:
     """What ``use`` makes and stores of rows that are themselves stored only meanwhile."""
     spark, folder = rows.sparkSession, new_work_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
@@ -508,7 +508,9 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     found = texts.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
         _seed_rows, "seed long, doc long, at int"
     )
-    shared = _by_way_of(found, "seeds", lambda held: stored(_with_ends(held), "shared"))
+    spark, folder = docs.sparkSession, new_work_folder(docs.sparkSession, "shared")
+    _by_way_of(found, "seeds", lambda held: _with_ends(held).write.parquet(folder))
+    shared = spark.read.parquet(folder)
     links = shared.select(
         F.explode(
             F.expr(
@@ -520,9 +522,13 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         ).alias("link")
     ).select("link.*")
     near = pinned(_compared(links, texts))
-    edited, unseen = _by_way_of(
-        _shared_places(shared, near), "places", lambda places: (_edited_links(places), _unseen_places(places, texts))
-    )
+
+    def missing_links(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # The seeds aren't read again once each document has its own.
+        remove_folder(spark, folder)
+        return _edited_links(places), _unseen_places(places, texts)
+
+    edited, unseen = _by_way_of(_shared_places(shared, near), "places", missing_links)
     return near.unionByName(_compared(edited.unionByName(_equal_links(unseen, near, texts)), texts))
 
 
