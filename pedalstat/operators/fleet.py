faulty_bikes: take each journey line once

Symptom: faulty_bikes shuffled about seven times as much as it read, and typed all journey lines twice.
Evidence: the plan scanned, typed and deduplicated the lines once for the journeys per hour and once for the false starts, then joined the two (11 exchanges).
Fix: window functions sum up each bike's day in one pass, and windows over these days join runs of false starts across midnight; no join is left, and a placeholder bike id still reaches the last step as one row per day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1109 -> 692 s, shuffle 3.52 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.47 GB, longest task 51 -> 54 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5641 -> 2999 s, shuffle 20.79 -> 10.71 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 2.84 GB, longest task 63 -> 76 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1144 -> 706 s, shuffle 3.52 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.47 GB, longest task 38 -> 44 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -245,34 +245,48 @@ def faulty_bikes(journeys: DataFrame, max_minutes: int = 5) -> DataFrame:
 
     A false start ends at its own start station within ``max_minutes``; every other journey
     is a ride. Journeys equal in all fields count once, and a bike's journeys follow each
-    other by start, end and line id. False starts with the same number of rides before them
-    are one run. Rides are numbered within an hour first, so that a placeholder bike id
-    reaches the count over its whole history as one row per hour.
+    other by start, end and line id. False starts without a ride between them are one run.
+    Each day's journeys are summed up first, so that a placeholder bike id reaches the
+    windows over its whole history as one row per day.
     """
     once = journeys.groupBy(*JOURNEY_COLUMNS).agg(F.min("line_id").alias("line_id"))
     came_back = F.col("start_station_id") == F.col("end_station_id")
     is_false = came_back & micros_between(F.col("start_ts"), F.col("end_ts")).between(0, max_minutes * 60_000_000)
     order = ["start_ts", "end_ts", "line_id"]
-    hourly = once.select("bike_id", F.date_trunc("hour", "start_ts").alias("hour"), *order, "start_station_id", is_false.alias("is_false"))
-    so_far = Window.partitionBy("bike_id", "hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = hourly.withColumn("rides", F.count_if(~F.col("is_false")).over(so_far))
-
-    hours = numbered.groupBy("bike_id", "hour").agg(F.count("*").alias("journeys"), F.count_if(~F.col("is_false")).alias("rides"))
-    before = Window.partitionBy("bike_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select("bike_id", "hour", "journeys", "rides", F.coalesce(F.sum("rides").over(before), F.lit(0)).alias("rides_before"))
-    bikes = hours.groupBy("bike_id").agg(F.sum("journeys").alias("journeys"), F.sum("rides").alias("rides"))
-
-    last = F.max(F.struct(*order, "start_station_id")).alias("last")
-    in_hour = numbered.where("is_false").groupBy("bike_id", "hour", "rides").agg(F.count("*").alias("false_starts"), last)
-    runs = in_hour.join(hours.select("bike_id", "hour", "rides_before"), ["bike_id", "hour"]).groupBy(
-        "bike_id", (F.col("rides_before") + F.col("rides")).alias("rides_until")
+    daily = once.select("bike_id", F.to_date("start_ts").alias("day"), *order, "start_station_id", is_false.alias("is_false"))
+    in_day = Window.partitionBy("bike_id", "day").orderBy(*order)
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    placed = daily.select(
+        "*", F.row_number().over(in_day).alias("place"), F.count_if("is_false").over(so_far).alias("false_so_far")
     )
-    runs = runs.agg(F.sum("false_starts").alias("false_starts"), F.max("last").alias("last"))
-    found = runs.groupBy("bike_id").agg(
-        F.sum("false_starts").alias("false_starts"), F.max("false_starts").alias("longest_run"),
-        F.max("last").alias("last"), F.max("rides_until").alias("rides_until"),
+    # The false starts since the last ride are the run up to here.
+    placed = placed.withColumn("before_ride", F.when(~F.col("is_false"), F.col("false_so_far")))
+    run = F.col("false_so_far") - F.coalesce(F.max("before_ride").over(so_far), F.lit(0))
+    days = placed.withColumn("run", run).groupBy("bike_id", "day").agg(
+        F.count("*").alias("journeys"),
+        F.count_if("is_false").alias("false_starts"),
+        F.max("run").alias("longest_run"),
+        F.min("before_ride").alias("before_first_ride"),
+        F.max("before_ride").alias("before_last_ride"),
+        F.max(F.when(F.col("is_false"), F.struct("place", "start_ts", "start_station_id"))).alias("last"),
     )
-    return found.join(bikes, "bike_id").select(
+
+    earlier = Window.partitionBy("bike_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        "*", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"earlier_{c}") for c in ("journeys", "false_starts")]
+    )
+    # A day's first run goes on from the false starts since the last ride of earlier days.
+    before_ride = F.max(F.col("earlier_false_starts") + F.col("before_last_ride")).over(earlier)
+    carried = F.col("earlier_false_starts") - F.coalesce(before_ride, F.lit(0))
+    days = days.withColumn("first_run", carried + F.coalesce("before_first_ride", "false_starts"))
+    place = (F.col("earlier_journeys") + F.col("last.place")).alias("place")
+    bikes = days.groupBy("bike_id").agg(
+        F.sum("journeys").alias("journeys"),
+        F.sum("false_starts").alias("false_starts"),
+        F.max(F.greatest("longest_run", "first_run")).alias("longest_run"),
+        F.max(F.when(F.col("false_starts") > 0, F.struct(place, "last.start_ts", "last.start_station_id"))).alias("last"),
+    )
+    return bikes.where("false_starts > 0").select(
         "bike_id", "journeys", "false_starts", "longest_run", F.col("last.start_ts").alias("last_at"),
-        F.col("last.start_station_id").alias("last_station_id"), (F.col("rides") - F.col("rides_until")).alias("rides_since"),
+        F.col("last.start_station_id").alias("last_station_id"), (F.col("journeys") - F.col("last.place")).alias("rides_since"),
     )

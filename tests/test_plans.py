@@ -109,3 +109,12 @@ def test_pending_files_are_broadcast_to_the_line_scan(spark, folder, lines, tmp_
 
 def test_copying_does_not_shuffle(spark, folder):
     assert "Exchange" not in physical(queries.journey_copy(spark, folder))
+
+
+def test_faulty_bikes_reads_the_lines_once(lines):
+    from pedalstat.operators.fleet import faulty_bikes
+
+    plan = physical(faulty_bikes(valid_journeys(ingest(lines))))
+    assert plan.count("FileScan parquet") == 1
+    # One shuffle of whole journeys, one of their times and stations, one of the sums per day.
+    assert plan.count("Exchange hashpartitioning") == 3
