@@ -216,12 +216,20 @@ def departure_forecast(journeys: DataFrame, first_day: dt.date | None, days: int
 
 def _joined_spells(spells: DataFrame, max_pause: int, *within: str) -> DataFrame:
     """Spells of a bike as one where they are less than ``max_pause`` minutes apart."""
-    # A microsecond less, since a pause of the whole length parts two spells.
-    length = micros_between(F.col("spell_start"), F.col("spell_end")) + max_pause * 60_000_000 - 1
-    spell = F.session_window("spell_start", F.concat(length.cast("string"), F.lit(" microseconds")))
-    return spells.groupBy("bike_id", *within, spell).agg(
-        F.min("spell_start").alias("spell_start"), F.max("spell_end").alias("spell_end"), F.sum("journeys").alias("journeys")
+    by_start = Window.partitionBy("bike_id", *within).orderBy("spell_start")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    every = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = spells.select(
+        "bike_id", *within, "spell_start",
+        F.max("spell_end").over(earlier).alias("end_before"), F.max("spell_end").over(every).alias("last_end"),
+        F.sum("journeys").over(earlier).alias("journeys_before"), F.sum("journeys").over(every).alias("all_journeys"),
     )
+    pause = F.make_dt_interval(mins=F.lit(max_pause))
+    first = known.where(F.col("end_before").isNull() | (F.col("spell_start") >= F.col("end_before") + pause))
+    # A joined spell takes in all that comes before the next one; the last takes in the rest.
+    end = F.coalesce(F.lead("end_before").over(by_start), "last_end")
+    journeys = F.coalesce(F.lead("journeys_before").over(by_start), "all_journeys") - F.coalesce("journeys_before", F.lit(0))
+    return first.select("bike_id", *within, "spell_start", end.alias("spell_end"), journeys.alias("journeys"))
 
 
 def bike_use_sessions(journeys: DataFrame, max_pause: int = 60) -> DataFrame:

@@ -34,3 +34,24 @@ def test_spells_match_plain_python(spark):
     frame = spark.createDataFrame([(v,) for v in [*lines, *lines[:50], backwards]], "value string")
     found = bike_use_sessions(valid_journeys(ingest(frame))).collect()
     assert sorted(map(tuple, found)) == plain_spells(journeys)
+
+
+def test_odd_lines_and_repeats(spark):
+    # A journey that comes twice counts once; one that differs in a single text is another one.
+    values = [
+        None, "", "no journey",
+        ",60,5,30/03/2025 01:10,6,End,30/03/2025 00:50,5,Start",
+        ",60,5,30/03/2025 01:10,6,End,30/03/2025 00:50,5,Start",
+        ",60,5,30/03/2025 01:10,6,,30/03/2025 00:50,5,Start",
+        "x,60,5,30/03/2025 02:10,6,End,30/03/2025 02:10,5,Start",
+        "y,60,5,30/03/2025 02:10,6,End,30/03/2025 02:10,5,Start",
+        "z,60,7,30/03/2025 02:09,6,End,30/03/2025 02:10,5,Start",
+    ]
+    frame = spark.createDataFrame([(v,) for v in values], "value string")
+    found = bike_use_sessions(valid_journeys(ingest(frame)))
+    at = dt.datetime(2025, 3, 30)
+    assert sorted(map(tuple, found.collect())) == [
+        (5, at.replace(minute=50), at.replace(hour=1, minute=10), 2),
+        (5, at.replace(hour=2, minute=10), at.replace(hour=2, minute=10), 2),
+    ]
+    assert bike_use_sessions(valid_journeys(ingest(frame.where("value is null")))).collect() == []

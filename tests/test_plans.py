@@ -14,7 +14,7 @@ import pytest
 from pedalstat import queries
 from pedalstat.functions.dates import LENIENT_DATE_PATTERN
 from pedalstat.operators.aggregates import start_station_counts
-from pedalstat.operators.ingest import ingest, valid_journeys
+from pedalstat.operators.ingest import JOURNEY_COLUMNS, ingest, valid_journeys
 from pedalstat.operators.reports import station_report, station_flow_report
 from pedalstat.operators.stations import load_station_lookup
 from pedalstat.sources import tables
@@ -28,6 +28,17 @@ def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def shuffled(df) -> list[set[str]]:
+    """The columns that each shuffle of the plan passes on, last shuffle first."""
+    nodes, found = [df._jdf.queryExecution().executedPlan().initialPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append({node.output().apply(i).name() for i in range(node.output().size())})
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
 @pytest.fixture(scope="module")
 def folder(data_dir):
     return str(data_dir / "sf0.001")
@@ -118,3 +129,12 @@ def test_faulty_bikes_reads_the_lines_once(lines):
     assert plan.count("FileScan parquet") == 1
     # One shuffle of whole journeys, one of their times and stations, one of the sums per day.
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_spells_are_shuffled_without_further_columns(lines):
+    from pedalstat.operators.fleet import bike_use_sessions
+
+    spell = {"bike_id", "spell_start", "spell_end"}
+    assert shuffled(bike_use_sessions(valid_journeys(ingest(lines)))) == [
+        spell | {"journeys"}, spell | {"day"}, set(JOURNEY_COLUMNS)
+    ]
