bike_relocations: link each bike's journeys in one pass

Symptom: bike_relocations wrote five times as much shuffle data as it read from disk, and read part of it twice.
Evidence: the journeys went once to windows that link them within an hour (56 MB) and again to the first and last journey of each hour (59 MB), and both read the shuffle of whole journeys (123 MB).
Fix: one window per bike and day links the journeys and carries where the bike was left at night; moves within a day are counted per station before the next shuffle and stay apart by day, so a placeholder bike id doesn't fill a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 720 -> 629 s, shuffle 2.62 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3234 -> 2523 s, shuffle 15.62 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 64 -> 52 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 646 -> 590 s, shuffle 2.62 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -32,32 +32,35 @@ def bike_relocations(journeys: DataFrame) -> DataFrame:
 
     Such a bike was moved by van. Journeys equal in all fields count once, under
     their smallest line id; a bike's journeys follow each other by start, end and
-    line id. Each bike's journeys are linked within an hour first, then each hour's
-    first journey to the last one of the bike's previous active hour.
+    line id. Each bike's journeys are linked within a day first, then each day's
+    first journey to the last one of the bike's previous active day.
     """
     order = ["start_ts", "end_ts", "line_id"]
     once = journeys.groupBy(*JOURNEY_COLUMNS).agg(F.min("line_id").alias("line_id"))
-    hourly = once.select(
-        "bike_id", F.date_trunc("hour", "start_ts").alias("hour"), *order, "start_station_id", "end_station_id"
-    )
-    in_hour = Window.partitionBy("bike_id", "hour").orderBy(*order)
-    # An hour's first journey has no journey before it here; the hours' ends decide on it.
-    within = hourly.select(
-        "start_station_id", "start_ts", F.lag("end_station_id").over(in_hour).alias("left_at")
-    )
-    ends = hourly.groupBy("bike_id", "hour").agg(
-        F.min(F.struct(*order, "start_station_id")).alias("first"),
-        F.max(F.struct(*order, "end_station_id")).alias("last"),
-    )
-    over_hours = Window.partitionBy("bike_id").orderBy("hour")
-    between = ends.select(
-        "first.start_station_id", "first.start_ts", F.lag("last.end_station_id").over(over_hours).alias("left_at")
+    daily = once.select("bike_id", F.to_date("start_ts").alias("day"), *order, "start_station_id", "end_station_id")
+    in_day = Window.partitionBy("bike_id", "day").orderBy(*order)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    linked = daily.select(
+        "bike_id", "day", "start_station_id",
+        F.lag("end_station_id").over(in_day).alias("left_at"),
+        F.last("end_station_id").over(whole_day).alias("left_at_night"),
     )
-    moved = within.unionByName(between).where(F.col("start_station_id") != F.col("left_at"))
-    return count_by(
-        moved, F.col("start_station_id").alias("station_id"), F.col("start_ts").cast("date").alias("day"),
+    is_first = F.col("left_at").isNull()
+    # Counted per day first, so that few rows of a placeholder bike id are left. Only a day's
+    # first journey keeps where the bike was left at night.
+    moved = count_by(
+        linked.where(is_first | (F.col("start_station_id") != F.col("left_at"))),
+        F.col("bike_id"), F.col("day"), F.col("start_station_id").alias("station_id"),
+        F.when(is_first, F.col("left_at_night")).alias("left_at_night"),
         name="relocations",
     )
+    # Moves within a day stay apart by day; only the first journeys meet those of other days.
+    in_day_only = F.col("left_at_night").isNull()
+    over_days = Window.partitionBy("bike_id", F.when(in_day_only, F.col("day"))).orderBy("day")
+    moved = moved.select("*", F.lag("left_at_night").over(over_days).alias("left_at"))
+    return moved.where(in_day_only | (F.col("station_id") != F.col("left_at"))).groupBy("station_id", "day").agg(
+        F.sum("relocations").alias("relocations")
+    )
 
 
 def station_name_conflicts(journeys: DataFrame, lookup: StationLookup) -> DataFrame:

@@ -138,3 +138,11 @@ def test_spells_are_shuffled_without_further_columns(lines):
     assert shuffled(bike_use_sessions(valid_journeys(ingest(lines)))) == [
         spell | {"journeys"}, spell | {"day"}, set(JOURNEY_COLUMNS)
     ]
+
+
+def test_bike_relocations_shuffles_times_once(lines):
+    from pedalstat.operators.fleet import bike_relocations
+
+    whole, *narrower = reversed(shuffled(bike_relocations(valid_journeys(ingest(lines)))))
+    assert set(JOURNEY_COLUMNS) < whole
+    assert ["start_ts" in columns for columns in narrower] == [True, False, False]
